@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import utf8_text
-from postlake.operators.wire import DEFAULT_TOPIC, of_topic
+from postlake.operators.wire import DEFAULT_TOPIC, decoded_fields, of_topic
 
 ARCHIVE_COLS = ["archive_name", "topic", "partition", "offset", "payload"]
 
@@ -64,3 +64,20 @@ def export_archive_files(rows: DataFrame, folder: str) -> DataFrame:
     listed = rows.select("archive_name", F.coalesce(F.col("payload"), F.lit("")).alias("content"))
     listed.foreachPartition(_write_files(folder))
     return listed
+
+
+def rebuild_bronze(spark, archive_path: str, target: str, clock: Column | None = None) -> DataFrame:
+    """Bronze rebuilt from the archive alone: each payload decoded as a message value.
+
+    The rebuilt table replaces whatever ``target`` held, so a rerun after a
+    partial rebuild never appends twice.
+    """
+    from postlake.operators import bronze
+
+    rows = read_archive(spark, archive_path)
+    stamped = rows.select(
+        *decoded_fields(F.col("payload")),
+        (clock if clock is not None else bronze.clock_now()).cast("timestamp").alias("ingest_ts"),
+    )
+    bronze.write_bronze(stamped, target, mode="overwrite")
+    return bronze.read_bronze(spark, target)

@@ -106,3 +106,25 @@ def seen_ledger_audit(seen: DataFrame) -> DataFrame:
         F.count(F.when(F.col("run_id") > F.col("_first_run"), 1)).alias("n_repeat_elsewhere"),
         F.max(F.col("jobId") == F.lit("")).alias("has_empty_id"),
     )
+
+
+def import_to_ledger(spark: SparkSession, state_file: str, ledger_path: str, run_id: int) -> DataFrame:
+    """Import a JSON-array state file as one ledger run; return the distinct ids imported."""
+    ids = import_seen_ledger(spark, state_file)
+    write_run(ids, ledger_path, run_id)
+    return read_ledger(spark, ledger_path).where(F.col("run_id") == F.lit(run_id)).select("jobId")
+
+
+# The set of ids the ledger lists, compared exactly.
+DISTINCT_LEDGER_IDS_SQL = "SELECT DISTINCT jobId FROM seen_ids"
+
+# Per run: rows, ids, ids first listed by the run, ids an earlier run listed, empty id present.
+SEEN_LEDGER_AUDIT_SQL = """
+WITH firsts AS (SELECT jobId, min(run_id) AS first_run FROM seen_ids GROUP BY jobId),
+per_id AS (SELECT run_id, jobId, count(*) AS n FROM seen_ids GROUP BY run_id, jobId)
+SELECT p.run_id, sum(p.n)::BIGINT AS n_rows, count(*) AS n_ids,
+       count(*) FILTER (WHERE p.run_id = f.first_run) AS n_first,
+       count(*) FILTER (WHERE p.run_id > f.first_run) AS n_repeat_elsewhere,
+       bool_or(p.jobId = '') AS has_empty_id
+FROM per_id p JOIN firsts f USING (jobId) GROUP BY p.run_id
+"""

@@ -191,3 +191,18 @@ def description_length_quantiles(envelopes: DataFrame, accuracy: int = 10000) ->
         F.col("_q")[2].alias("p99"),
         "max_len",
     )
+
+
+# Offset range, counts and time range per topic partition, in plain SQL.
+TOPIC_PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) AS n_messages, count(*) FILTER (WHERE value IS NULL) AS n_null_values,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM envelopes GROUP BY topic, "partition"
+"""
+
+# The messages of topic jobs as stored.
+READ_TOPIC_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM envelopes WHERE topic = 'jobs'
+"""

@@ -95,3 +95,60 @@ def publish_new_postings(
     seen = seen_ids.select("jobId", "run_id").unionByName(ledger.read_ledger(spark, ledger_path))
     run_id = next_run_id(seen)
     return publish_run(spark, search_pages, api, pages, seen, topic_path, ledger_path, run_id)
+
+
+def crawl_runs(crawls: DataFrame, n_runs: int) -> list[tuple[int, int]]:
+    """Split crawl ids into ``n_runs`` successive, non-empty ``[lo, hi]`` ranges in id order.
+
+    Only the range bounds come to the driver (a quantile sketch of the ids).
+    """
+    qs = [i / n_runs for i in range(1, n_runs)]
+    bounds = crawls.approxQuantile("crawl_id", qs, 0.0) if qs else []
+    lo_hi = crawls.agg(F.min("crawl_id"), F.max("crawl_id")).first()
+    if lo_hi[0] is None:
+        return []
+    cuts = sorted({int(b) for b in bounds if lo_hi[0] <= b < lo_hi[1]})
+    edges = [int(lo_hi[0]) - 1, *cuts, int(lo_hi[1])]
+    return [(edges[i] + 1, edges[i + 1]) for i in range(len(edges) - 1)]
+
+
+def hourly_runs(
+    spark: SparkSession,
+    crawls: DataFrame,
+    search_pages: DataFrame,
+    api: DataFrame,
+    pages: DataFrame,
+    seen_ids: DataFrame,
+    work: str,
+    n_runs: int = 3,
+    kafka_servers: str | None = None,
+) -> DataFrame:
+    """Successive scheduled runs over whole crawls in id order, then archive and bronze drain the topic.
+
+    Each run publishes the crawls no earlier run took, against the landed
+    ledger plus the ledger earlier runs left; the archive and the bronze
+    loader are streaming queries over the published topic files, each with
+    its own checkpoint, started after every run with an ``availableNow``
+    trigger so each message is drained once.  Returns (jobId, payload, run_id).
+    """
+    from postlake.operators import archive, bronze
+    from postlake.streaming import topic as topic_stream
+
+    topic_path, ledger_path = f"{work}/topic", f"{work}/ledger"
+    base_run = next_run_id(seen_ids)
+    for i, (lo, hi) in enumerate(crawl_runs(crawls, n_runs)):
+        run_id = base_run + i
+        batch = search_pages.where(F.col("crawl_id").between(lo, hi))
+        seen = seen_ids.select("jobId", "run_id").unionByName(ledger.read_ledger(spark, ledger_path))
+        publish_run(spark, batch, api, pages, seen.where(F.col("run_id") < run_id), topic_path, ledger_path, run_id, kafka_servers)
+        stream = topic_stream.topic_stream(spark, topic_path)
+        archive_rows = archive.archive_rows(stream, F.current_timestamp())
+        archive_rows.writeStream.format("json").partitionBy("topic", "partition").option(
+            "path", f"{work}/archive"
+        ).option("checkpointLocation", f"{work}/_checkpoints/archive").trigger(availableNow=True).start().awaitTermination()
+        topic_stream.start_bronze_ingest(
+            topic_stream.topic_stream(spark, topic_path), f"{work}/bronze", f"{work}/_checkpoints/bronze"
+        )
+    sent = read_topic_files(spark, topic_path)
+    text = utf8_text(F.col("value"))
+    return sent.select(F.get_json_object(text, "$.jobId").alias("jobId"), text.alias("payload"), "run_id")
