@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _WS_RUN = re.compile(r"\s+")
 _BRACKETS = re.compile(r"\([^()]*\)|\[[^\[\]]*\]")
@@ -33,22 +34,22 @@ def _drop_groups(s: str) -> str:
     return s
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _casefold_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else v.casefold(), na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _name_norm_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _squash(_fold(v)), na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _title_norm_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _squash(_drop_groups(_fold(v))), na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _search_norm_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _squash(_fold(unquote_plus(v, encoding="utf-8"))), na_action="ignore")
 

@@ -28,7 +28,7 @@ def crawl_stats(crawls: DataFrame, search_pages: DataFrame, seen_ids: DataFrame)
     new = C.drop_seen_cards(search_pages, seen_ids).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n_new"))
     # The page right after the kept prefix tells why the crawl stopped.
     stopper = marked.select(
-        "crawl_id", F.col("page_no").alias("_stop_page"), F.col("ok").alias("_stop_ok")
+        F.col("crawl_id").alias("_stop_crawl"), F.col("page_no").alias("_stop_page"), F.col("ok").alias("_stop_ok")
     )
     base = crawls.select("crawl_id").join(per_crawl, "crawl_id", "left").join(jobs, "crawl_id", "left")
     base = base.join(new, "crawl_id", "left").select(
@@ -40,9 +40,9 @@ def crawl_stats(crawls: DataFrame, search_pages: DataFrame, seen_ids: DataFrame)
     )
     joined = base.join(
         stopper,
-        (base["crawl_id"] == stopper["crawl_id"]) & (stopper["_stop_page"] == base["kept_pages"]),
+        (F.col("crawl_id") == F.col("_stop_crawl")) & (F.col("_stop_page") == F.col("kept_pages")),
         "left",
-    ).drop(stopper["crawl_id"])
+    )
     stop = (
         F.when(F.col("_stop_page").isNull(), "missing")
         .when(~F.col("_stop_ok"), "failed")

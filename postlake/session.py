@@ -44,7 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for state")
         base = tempfile.mkdtemp(prefix="postlake-")
         spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{base.rstrip('/')}/checkpoints")
     return base.rstrip("/")
 
 
@@ -56,11 +57,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Point ``spark.checkpoint.dir`` and ``DataFrame.checkpoint`` at the shared folder."""
-    spark.sparkContext.setCheckpointDir(path)
-
-
 _SHIPPED: set[str] = set()
 
 
