@@ -10,7 +10,7 @@ import unicodedata
 from urllib.parse import unquote_plus
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -54,23 +54,36 @@ def _search_norm_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _squash(_fold(unquote_plus(v, encoding="utf-8"))), na_action="ignore")
 
 
+def _ready() -> None:
+    """Ship this package to the Python workers of the active session."""
+    from postlake.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def casefold(c: Column) -> Column:
     """Unicode case folding (``str.casefold``)."""
+    _ready()
     return _casefold_udf(c)
 
 
 def name_norm(c: Column) -> Column:
     """NFKC, case-folded, white-space runs as one space, ends stripped."""
+    _ready()
     return _name_norm_udf(c)
 
 
 def title_norm(c: Column) -> Column:
     """As :func:`name_norm`, with every ``(...)`` and ``[...]`` group removed first."""
+    _ready()
     return _title_norm_udf(c)
 
 
 def search_norm(c: Column) -> Column:
     """``%XX`` decoded as UTF-8 and ``+`` as space, then as :func:`name_norm`."""
+    _ready()
     return _search_norm_udf(c)
 
 

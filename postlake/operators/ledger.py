@@ -35,16 +35,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def import_seen_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Distinct ids of a JSON-array state file; a missing file gives no rows.
 
-    The file is one JSON document, so one task parses it; the ids are then
-    spread out by the ``distinct``.
+    Valid JSON allows no raw line break inside a string, so every string token
+    lies whole on one line.  The file is therefore read as text lines, which
+    Spark splits across tasks however large the file is, and each line's
+    string tokens are decoded with the JSON parser; brackets and commas
+    between them are skipped.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], "jobId string")
-    text = spark.read.option("wholetext", "true").text(path)
-    ids = text.select(F.explode(F.from_json("value", "array<string>")).alias("jobId"))
+    lines = spark.read.text(path)
+    tokens = lines.select(F.explode(F.regexp_extract_all("value", F.lit(_JSON_STRING), 0)).alias("tok"))
+    ids = tokens.select(F.from_json(F.concat(F.lit("["), "tok", F.lit("]")), "array<string>")[0].alias("jobId"))
     return ids.where(F.col("jobId").isNotNull()).distinct()
 
 
+# One JSON string literal: a quote, then plain characters or backslash escapes, then a quote.
+_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+
+
 def export_seen_ledger(spark: SparkSession, seen: DataFrame, path: str) -> DataFrame:
     """Write the distinct ids as one JSON array file at ``path``, replacing any earlier file.
 
