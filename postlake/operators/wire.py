@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from postlake.functions.text import json_kind, object_ok, parse_object, utf8_text
 from postlake.schemas import CARD_FIELDS, FEED_RECORD_FIELDS, POSTING_FIELDS
 
+# requirements is read as raw JSON text first, so that a non-array value makes
+# only that field NULL instead of marking the whole object malformed.
 POSTING_DDL = (
     "jobId string, title string, company string, location string, skills string, applyUrl string, "
-    "description string, requirements array<string>, applyLink string"
+    "description string, requirements string, applyLink string"
 )
 KEEP_NULLS = {"ignoreNullFields": "false"}
 DEFAULT_TOPIC = "jobs"
@@ -42,7 +44,13 @@ def decoded_fields(value: Column) -> list[Column]:
     text = utf8_text(value)
     parsed = parse_object(text, POSTING_DDL)
     good = object_ok(text, parsed)
-    return [F.when(good, parsed[f]).alias(f) for f in POSTING_FIELDS]
+    raw = parsed["requirements"]
+    # Only a JSON array counts; a string whose text looks like one does not.
+    is_array = F.schema_of_variant(parse_object(text, "requirements variant")["requirements"]).startswith("ARRAY")
+    items = F.when(is_array, F.from_json(raw, "array<string>"))
+    fields = {f: parsed[f] for f in POSTING_FIELDS}
+    fields["requirements"] = items
+    return [F.when(good, fields[f]).alias(f) for f in POSTING_FIELDS]
 
 
 def of_topic(envelopes: DataFrame, topic: str | None) -> DataFrame:
