@@ -266,3 +266,15 @@ def company_requirement_profile(postings: DataFrame, k: int = 5) -> DataFrame:
     return counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
         "company", "rank", "item", "n_postings"
     )
+
+
+# Fetch outcomes per source and status, identical landed rows counted once.
+FETCH_STATUS_SUMMARY_SQL = """
+SELECT source, status, (status IS NOT NULL AND status NOT BETWEEN 400 AND 599) AS ok, count(*) AS n_rows
+FROM (
+  SELECT 'search_pages' AS source, status FROM (SELECT DISTINCT crawl_id, page_no, status FROM search_pages)
+  UNION ALL SELECT 'api_responses', status FROM (SELECT DISTINCT jobId, status FROM api_responses)
+  UNION ALL SELECT 'detail_pages', status FROM (SELECT DISTINCT url, status FROM detail_pages)
+)
+GROUP BY source, status
+"""

@@ -206,3 +206,32 @@ READ_TOPIC_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
 FROM envelopes WHERE topic = 'jobs'
 """
+
+
+# Values delivered two or more times on topic jobs, with the position of the earliest copy.
+TOPIC_REPLAY_DUPLICATES_SQL = """
+WITH env AS (SELECT value, partition, "offset", timestamp FROM envelopes WHERE topic = 'jobs' AND value IS NOT NULL),
+ranked AS (
+  SELECT value, partition, "offset",
+         count(*) OVER (PARTITION BY value) AS n_copies,
+         row_number() OVER (PARTITION BY value ORDER BY timestamp, partition, "offset") AS rn
+  FROM env
+),
+parts AS (SELECT value, count(DISTINCT partition) AS n_partitions FROM env GROUP BY value)
+SELECT r.value, r.n_copies, p.n_partitions, r.partition AS first_partition, r."offset" AS first_offset
+FROM ranked r JOIN parts p USING (value)
+WHERE r.rn = 1 AND r.n_copies >= 2
+"""
+
+# Messages more than one hour before the greatest timestamp of earlier offsets in their partition.
+LATE_MESSAGES_SQL = """
+WITH marked AS (
+  SELECT topic, partition, "offset", timestamp,
+         max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM envelopes
+)
+SELECT topic, partition, "offset", timestamp, epoch_us(high) - epoch_us(timestamp) AS lateness_us
+FROM marked
+WHERE epoch_us(high) - epoch_us(timestamp) > 3600000000
+"""

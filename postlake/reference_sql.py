@@ -6,7 +6,7 @@ Tables are views named after the landed tables.
 
 from __future__ import annotations
 
-from postlake.operators import ledger, topic
+from postlake.operators import ledger, reports, topic
 
 ALL = {
     "topic_partition_offsets": topic.TOPIC_PARTITION_OFFSETS_SQL,
@@ -14,4 +14,7 @@ ALL = {
     "export_seen_ledger": ledger.DISTINCT_LEDGER_IDS_SQL,
     "import_seen_ledger": ledger.DISTINCT_LEDGER_IDS_SQL,
     "read_topic": topic.READ_TOPIC_SQL,
+    "topic_replay_duplicates": topic.TOPIC_REPLAY_DUPLICATES_SQL,
+    "late_messages": topic.LATE_MESSAGES_SQL,
+    "fetch_status_summary": reports.FETCH_STATUS_SUMMARY_SQL,
 }
