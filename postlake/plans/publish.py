@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from postlake.functions.text import utf8_text
 from postlake.operators import cards, detail, ledger, wire
@@ -46,7 +47,7 @@ def write_topic(messages: DataFrame, topic_path: str, run_id: int, kafka_servers
 
 
 def read_topic_files(spark: SparkSession, topic_path: str) -> DataFrame:
-    return spark.read.schema(ENVELOPE.add("run_id", "long")).option("basePath", topic_path).parquet(topic_path)
+    return spark.read.schema(StructType(ENVELOPE.fields + [StructField("run_id", LongType())])).option("basePath", topic_path).parquet(topic_path)
 
 
 def next_run_id(seen: DataFrame) -> int:

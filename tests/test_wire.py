@@ -83,3 +83,12 @@ def test_encode_then_decode_round_trip(spark):
     back = {r.jobId: r for r in wire.decode_postings(env).collect()}
     assert back["1"].title == "Tïtle" and back["1"].requirements == ["r1", "r2"] and back["1"].applyLink == "l1"
     assert back["2"].company is None and back["2"].description is None
+
+
+def test_publishing_leaves_the_envelope_schema_alone(spark, data_root):
+    from postlake.plans import jobs
+    from postlake.schemas import ENVELOPE
+
+    before = ENVELOPE.fieldNames()
+    jobs.publish_new_postings(spark, f"{data_root}/sf0.001").collect()
+    assert ENVELOPE.fieldNames() == before
