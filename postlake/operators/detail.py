@@ -99,6 +99,39 @@ def classify_api_responses(api_responses: DataFrame) -> DataFrame:
     )
 
 
+# Kind, description flag and apply link of each distinct API response, in plain SQL.
+CLASSIFY_API_RESPONSES_SQL = """
+WITH resp AS (SELECT DISTINCT jobId, status, body FROM api_responses),
+typed AS (
+  SELECT jobId, status, body, CASE WHEN json_valid(body) THEN json_type(body::JSON) END AS body_type
+  FROM resp
+),
+kinds AS (
+  SELECT jobId, status, body,
+         CASE WHEN status IS NULL THEN 'transport_failure'
+              WHEN status BETWEEN 400 AND 599 THEN 'http_error'
+              WHEN body IS NULL THEN 'null_body'
+              WHEN body_type = 'OBJECT' THEN 'object'
+              WHEN body_type IS NOT NULL THEN 'not_object'
+              ELSE 'bad_json' END AS kind
+  FROM typed
+),
+objects AS (
+  SELECT jobId, status, kind,
+         CASE WHEN kind = 'object' THEN body::JSON END AS j
+  FROM kinds
+)
+SELECT jobId, status, kind,
+       kind = 'object' AND coalesce(json_type(j, '$.description') = 'VARCHAR' AND length(j->>'$.description') > 0, false)
+         AS has_description,
+       CASE WHEN kind = 'object' THEN coalesce(
+         CASE WHEN json_type(j, '$.applyMethod') = 'OBJECT' AND json_type(j, '$.applyMethod.applyUrl') = 'VARCHAR'
+              THEN nullif(j->>'$.applyMethod.applyUrl', '') END,
+         CASE WHEN json_type(j, '$.applyUrl') = 'VARCHAR' THEN nullif(j->>'$.applyUrl', '') END) END AS apply_link
+FROM objects
+"""
+
+
 # ----------------------------------------------------------------------------- detail pages
 
 

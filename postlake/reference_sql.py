@@ -6,7 +6,7 @@ Tables are views named after the landed tables.
 
 from __future__ import annotations
 
-from postlake.operators import ledger, reports, topic
+from postlake.operators import detail, ledger, reports, topic
 
 ALL = {
     "topic_partition_offsets": topic.TOPIC_PARTITION_OFFSETS_SQL,
@@ -17,4 +17,5 @@ ALL = {
     "topic_replay_duplicates": topic.TOPIC_REPLAY_DUPLICATES_SQL,
     "late_messages": topic.LATE_MESSAGES_SQL,
     "fetch_status_summary": reports.FETCH_STATUS_SUMMARY_SQL,
+    "classify_api_responses": detail.CLASSIFY_API_RESPONSES_SQL,
 }
