@@ -2,7 +2,8 @@
 
 Arrival order of cards is ``(crawl_id, page_no, card_pos)``.  Pages are parsed
 once (one Arrow UDF call per page), then every step is a native DataFrame
-operation: a window per crawl for the pagination cut and a partially
+operation: a window per crawl over scalar page facts for the pagination
+cut (cards rejoin by page key) and a partially
 aggregated ``min`` per job id for "first sighting", which keeps a hot id (for
 example the empty id shared by every card without one) from landing in one
 task with all its rows.
@@ -47,8 +48,8 @@ def landed_pages(search_pages: DataFrame) -> DataFrame:
     Columns: crawl_id, page_no, status, ok, cards (NULL unless ok with html),
     n_cards (0 without cards) and n_copies (landed rows of that page).
     Copies of a page are identical, so any copy stands for the page; the
-    grouping is partial on the map side and clustered by crawl, which the
-    per-crawl window downstream reuses without another shuffle.
+    grouping is partial on the map side and hashed by page, so a crawl with
+    many pages spreads over many tasks.
     """
     pages = _spread(search_pages.select("crawl_id", "page_no", "status", "html"))
     ok = is_ok(F.col("status"))
@@ -63,8 +64,7 @@ def landed_pages(search_pages: DataFrame) -> DataFrame:
         F.transform("facts", _card).alias("cards"),
     )
     grouped = (
-        parsed.repartition("crawl_id")
-        .groupBy("crawl_id", "page_no")
+        parsed.groupBy("crawl_id", "page_no")
         .agg(
             F.any_value("status").alias("status"),
             F.any_value("ok").alias("ok"),
@@ -79,7 +79,12 @@ def landed_pages(search_pages: DataFrame) -> DataFrame:
 
 def mark_kept(landed: DataFrame) -> DataFrame:
     """Add ``kept`` (page before the crawl's first missing, failed or empty page), ``start``
-    (cards on earlier kept pages) and ``kept_pages`` (kept pages of the crawl)."""
+    (cards on earlier kept pages) and ``kept_pages`` (kept pages of the crawl).
+
+    The per-crawl window runs over four scalar columns per page only; the
+    parsed cards stay where the page grouping put them and meet the marks in
+    a join on the page key, which that grouping's partitioning already serves.
+    """
     by_crawl = Window.partitionBy("crawl_id").orderBy("page_no")
     upto = by_crawl.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = by_crawl.rowsBetween(Window.unboundedPreceding, -1)
@@ -88,16 +93,18 @@ def mark_kept(landed: DataFrame) -> DataFrame:
         & (F.col("n_cards") > 0)
         & (F.col("page_no") == F.row_number().over(by_crawl) - 1)
     )
-    marked = landed.withColumn("_good", good.cast("int")).withColumn(
+    facts = landed.select("crawl_id", "page_no", "ok", "n_cards")
+    marks = facts.withColumn("_good", good.cast("int")).withColumn(
         "kept", F.coalesce(F.min("_good").over(upto), F.lit(0)) == 1
     )
-    marked = marked.withColumn(
+    marks = marks.withColumn(
         "start", F.coalesce(F.sum("n_cards").over(before), F.lit(0)).cast("long")
     ).withColumn(
         "kept_pages",
         F.sum(F.col("kept").cast("int")).over(Window.partitionBy("crawl_id")).cast("int"),
     )
-    return marked.drop("_good")
+    marks = marks.select("crawl_id", "page_no", "kept", "start", "kept_pages")
+    return landed.join(marks, ["crawl_id", "page_no"])
 
 
 def kept_pages(search_pages: DataFrame) -> DataFrame:
