@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -51,10 +52,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    folder = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder
 
 
 _SHIPPED: set[str] = set()
@@ -63,23 +64,24 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark application).
 
-    The package is zipped into the shared folder and added with ``addPyFile``,
-    so executors on other machines get the same code as the driver.
+    The package is zipped into the shared folder, whatever file system that is on, and
+    added with ``addPyFile``, so executors on other machines get the same code as the driver.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/pycode-{uuid.uuid4().hex[:8]}"
-    os.makedirs(target.replace("file:", ""), exist_ok=True)
-    archive = os.path.join(target.replace("file:", ""), "postlake.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
-            if "__pycache__" in root:
-                continue
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    archive = f"{new_work_dir(spark, 'pycode')}/postlake.zip"
+    path = spark._jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+    out.write(packed.getvalue())
+    out.close()
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
