@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORDS = r"[\p{L}\p{N}]+"
+from postlake.llm.common import saved
 
+WORDS = r"[\p{L}\p{N}]+"
 
-def shingles(text: Column, size: int = 5) -> Column:
-    """64-bit hashes of all runs of ``size`` words (lower-cased, marks left out), in order."""
-    hashes = F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0)), lambda word: F.xxhash64(word))
-    return _runs(hashes, size)
 
+def with_shingles(rows: DataFrame, size: int) -> DataFrame:
+    """Replace ``text`` by ``shingles``: 64-bit hashes of all runs of ``size`` words, in order.
 
-def _runs(hashes: Column, size: int) -> Column:
-    """Hashes of runs of ``size`` array elements, doubled up from runs of half the size."""
-    runs, width = hashes, 1
+    Words are lower-cased and marks left out.  Runs are doubled up from runs of half their
+    length.  Each step is a column of its own: within one expression, Spark would work out
+    an array again for every mention of it.
+    """
+    rest = lambda column, skip: F.slice(column, skip + 1, 1 << 30)
+    joined = lambda runs, more: F.zip_with(runs, more, lambda a, b: F.xxhash64(a, b))
+    rows = rows.withColumn("_words", F.regexp_extract_all(F.lower("text"), F.lit(WORDS), F.lit(0))).drop("text")
+    rows, width = rows.withColumn("_runs", F.col("_words")), 1
     for bit in bin(size)[3:]:
-        shift = width
-        runs, width = F.zip_with(runs, F.slice(runs, shift + 1, F.greatest(F.size(runs), F.lit(1))), lambda a, b: F.xxhash64(a, b)), 2 * width
+        rows, width = rows.withColumn("_runs", joined(F.col("_runs"), rest("_runs", width))), 2 * width
         if bit == "1":
-            runs, width = F.zip_with(runs, F.slice(hashes, width + 1, F.greatest(F.size(hashes), F.lit(1))), lambda a, b: F.xxhash64(a, b)), width + 1
-    return F.slice(runs, 1, F.greatest(F.size(hashes) - (size - 1), F.lit(0)))
+            rows, width = rows.withColumn("_runs", joined(F.col("_runs"), rest("_words", width))), width + 1
+    whole = F.greatest(F.size("_words") - (size - 1), F.lit(0))
+    return rows.withColumn("shingles", F.slice("_runs", F.lit(1), whole)).drop("_words", "_runs")
 
 
 def leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int = 5) -> DataFrame:
@@ -37,16 +41,17 @@ def leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int = 5)
     Items and documents with fewer than ``size`` words, empty or null texts, and null ids
     take no part; equal items and repeated rows are reported for each id once.
     """
-    items = items.where("item_id is not null").select("item_id", F.array_distinct(shingles(F.col("text"), size)).alias("item")).where(F.size("item") > 0)
+    items = with_shingles(items.where("item_id is not null").select("item_id", "text"), size)
+    items = items.select("item_id", F.array_distinct("shingles").alias("item")).where(F.size("item") > 0)
     items = items.withColumn("n_item", F.size("item"))
     largest = F.pow(F.lit(2.0), F.floor(F.log2("n_item")) + 1) - 1  # of the item's size partition
     length = (F.floor(largest * F.lit(1 - least) + F.lit(1e-9)) + 1).cast("int")
     sketches = items.select("item_id", F.explode(F.slice(F.array_sort("item"), F.lit(1), length)).alias("shingle"))
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    probes = docs.select("doc_id", F.explode(shingles(F.col("text"), size)).alias("shingle"))
-    candidates = probes.join(sketches, "shingle").select("doc_id", "item_id").distinct()
+    probes = with_shingles(docs, size).select("doc_id", F.explode("shingles").alias("shingle"))
+    candidates = saved(probes.join(sketches, "shingle").select("doc_id", "item_id").distinct(), "leak-candidates")
     texts = docs.join(candidates.groupBy("doc_id").agg(F.collect_list("item_id").alias("items")), "doc_id")
-    texts = texts.select("doc_id", F.explode("items").alias("item_id"), shingles(F.col("text"), size).alias("document"))
+    texts = with_shingles(texts, size).select("doc_id", F.explode("items").alias("item_id"), F.col("shingles").alias("document"))
     shared = F.size(F.array_intersect("item", "document"))
     checked = texts.join(items, "item_id").select("doc_id", "item_id", shared.alias("n_shared"), "n_item")
     return checked.where(F.col("n_shared") >= least * F.col("n_item") - 1e-9).distinct().withColumn("containment", F.col("n_shared") / F.col("n_item"))
