@@ -79,8 +79,8 @@ class Signer:
 
 
 def parities(shingles: np.ndarray) -> bytes:
-    """For each of about as many buckets as shingles: whether it holds an odd number of them."""
-    bits = 64 << max(0, int(len(shingles) - 1).bit_length() - 6)
+    """For each of four to eight buckets a shingle: whether it holds an odd number of them."""
+    bits = 64 << max(0, int(len(shingles) - 1).bit_length() - 4)
     odd = np.bincount((mix(shingles ^ _A) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
