@@ -57,7 +57,8 @@ class Signer:
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ _B))])
         found = []
         for number in (band, band + 1):
-            most = difference(2 * (self.edges[number + 1] - 1), self.percent)
+            total = 2 * (self.edges[number + 1] - 1)
+            most = max(difference(total, self.percent), difference(total - 1, self.percent))
             if not most:
                 continue  # only equal sets, which are grouped before
             spare = max(1, most // 10)
