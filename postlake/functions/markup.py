@@ -257,21 +257,22 @@ def card_facts(html: str | None) -> list[dict] | None:
 def _headings(root: Element) -> list[dict]:
     """Every ``h2``/``h3`` in document order with its raw and tight text and the
     items of its nearest following sibling ``ul`` (``None`` when it has none)."""
-    out = []
-
-    def walk(parent: Element):
-        kids = [c for c in parent.children if isinstance(c, Element)]
-        for i, node in enumerate(kids):
+    following = {}  # for each heading, the next list among its siblings
+    for parent in (root, *iter_elements(root)):
+        nearest = None
+        for node in reversed(parent.children):
+            if not isinstance(node, Element):
+                continue
             if node.tag in ("h2", "h3"):
-                items = None
-                for sib in kids[i + 1 :]:
-                    if sib.tag == "ul":
-                        items = list_items(sib)
-                        break
-                out.append({"raw": raw_text(node), "tight": tight_text(node), "items": items})
-            walk(node)
-
-    walk(root)
+                following[id(node)] = nearest
+            elif node.tag == "ul":
+                nearest = node
+    out = []
+    for node in iter_elements(root):
+        if node.tag in ("h2", "h3"):
+            found = following.get(id(node))
+            items = None if found is None else list_items(found)
+            out.append({"raw": raw_text(node), "tight": tight_text(node), "items": items})
     return out
 
 

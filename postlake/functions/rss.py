@@ -53,7 +53,8 @@ def feed_items(doc: str | None) -> list[dict] | None:
                 continue
             kids = {}
             for child in el:
-                kids.setdefault(_local(child.tag), child)
+                if _local(child.tag) == child.tag:  # elements of other vocabularies, such as atom:link, don't count
+                    kids.setdefault(child.tag, child)
             items.append(
                 {
                     "item_pos": len(items),

@@ -35,16 +35,6 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def looks_like_object(text: Column) -> Column:
-    """The text, without surrounding JSON white space, starts with ``{`` and ends with ``}``.
-
-    Spark's JSON reader accepts trailing text after a complete value; this guard
-    rejects it for everything that does not end in a closing brace.
-    """
-    t = F.btrim(text, F.lit(JSON_WS))
-    return t.startswith("{") & t.endswith("}")
-
-
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -57,6 +47,22 @@ STRICT_JSON = {
 }
 
 
+def one_value(text: Column) -> Column:
+    """The text is exactly one JSON value.
+
+    Spark's JSON readers stop after a complete value and ignore what follows.  With the
+    text as the first of two array elements, anything that follows it breaks the array or
+    adds to it.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<string>", STRICT_JSON)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
+def looks_like_object(text: Column) -> Column:
+    """The text is one JSON value that starts with ``{``, JSON white space aside."""
+    return F.btrim(text, F.lit(JSON_WS)).startswith("{") & one_value(text)
+
+
 def parse_object(text: Column, ddl: str) -> Column:
     """Parse ``text`` as one JSON object with the fields of ``ddl``.
 
@@ -79,18 +85,9 @@ def object_ok(text: Column, parsed: Column) -> Column:
 def json_kind(text: Column) -> Column:
     """``object``, ``not_object`` (another single JSON value, ``null`` included) or ``bad_json``."""
     parsed = parse_object(text, "_probe string")
-    value = F.try_parse_json(text)
-    t = F.btrim(text, F.lit(JSON_WS))
-    # Spark's JSON parsers accept trailing text; the value must also end where the text ends.
-    ends_right = (
-        t.endswith("}") | t.endswith("]") | t.endswith('"') | t.rlike(r"(?:true|false|null|[0-9.eE+-])$")
-    )
     return (
         F.when(object_ok(text, parsed), F.lit("object"))
-        .when(
-            ~t.startswith("{") & ends_right & (value.isNotNull() | (t == F.lit("null"))),
-            F.lit("not_object"),
-        )
+        .when(~F.btrim(text, F.lit(JSON_WS)).startswith("{") & one_value(text), F.lit("not_object"))
         .otherwise(F.lit("bad_json"))
     )
 

@@ -218,13 +218,16 @@ def search_terms_summary(crawls: DataFrame, stats: DataFrame) -> DataFrame:
 def crawl_overlap(crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Per crawl: distinct jobs, those already seen by an earlier crawl of the same search, and that crawl."""
     s = _searches(crawls)
-    order = Window.partitionBy("keywords_norm", "location_norm").orderBy("started_at", "crawl_id")
+    # A search is named by its smallest crawl id, since its location may be NULL and NULLs don't join.
+    search = Window.partitionBy("keywords_norm", "location_norm")
+    s = s.withColumn("search_id", F.min("crawl_id").over(search))
+    order = Window.partitionBy("search_id").orderBy("started_at", "crawl_id")
     s = s.withColumn("prev_crawl_id", F.lag("crawl_id").over(order)).withColumn("seq", F.row_number().over(order))
     jobs = C.kept_cards(search_pages).select("crawl_id", "jobId").distinct()
-    keyed = jobs.join(s.select("crawl_id", "keywords_norm", "location_norm", "seq"), "crawl_id")
+    keyed = jobs.join(s.select("crawl_id", "search_id", "seq"), "crawl_id")
     # The first crawl (by search order) that saw each job within its search.
-    first = keyed.groupBy("keywords_norm", "location_norm", "jobId").agg(F.min("seq").alias("first_seq"))
-    flagged = keyed.join(first, ["keywords_norm", "location_norm", "jobId"]).withColumn(
+    first = keyed.groupBy("search_id", "jobId").agg(F.min("seq").alias("first_seq"))
+    flagged = keyed.join(first, ["search_id", "jobId"]).withColumn(
         "repeat", F.col("seq") > F.col("first_seq")
     )
     per = flagged.groupBy("crawl_id").agg(

@@ -337,8 +337,17 @@ def feed_item_lifetimes(spark, folder):
 # ----------------------------------------------------------------------------- streaming
 
 
+def _landed(spark, folder, table):
+    """Where a stream finds a table: the table's own folder of files, or its one file in the landed folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return path.toString(), None
+    return folder, f"{table}.parquet"
+
+
 def _topic_stream(spark, folder, topic=wire.DEFAULT_TOPIC):
-    return topic_streams.topic_stream(spark, folder, topic=topic, glob="envelopes.parquet")
+    source, glob = _landed(spark, folder, "envelopes")
+    return topic_streams.topic_stream(spark, source, topic=topic, glob=glob)
 
 
 def stream_bronze_ingest(spark, folder):
@@ -368,14 +377,16 @@ def stream_hourly_message_counts(spark, folder):
 
 def stream_first_seen(spark, folder):
     work = new_work_dir(spark, "stream-first-seen")
-    stream = first_seen.pages_stream(spark, folder, glob="search_pages.parquet")
+    source, glob = _landed(spark, folder, "search_pages")
+    stream = first_seen.pages_stream(spark, source, glob=glob)
     first_seen.start_first_seen(stream, work, f"{work}/_checkpoint")
     return first_seen.read_first_seen(spark, work)
 
 
 def stream_publish_new_postings(spark, folder):
     work = new_work_dir(spark, "stream-publish")
-    stream = first_seen.pages_stream(spark, folder, glob="search_pages.parquet")
+    source, glob = _landed(spark, folder, "search_pages")
+    stream = first_seen.pages_stream(spark, source, glob=glob)
     first_seen.start_publisher(
         stream,
         work,
@@ -389,6 +400,7 @@ def stream_publish_new_postings(spark, folder):
 
 def stream_feed_first_seen(spark, folder):
     work = new_work_dir(spark, "stream-feeds")
-    stream = first_seen.feeds_stream(spark, folder, glob="feeds.parquet")
+    source, glob = _landed(spark, folder, "feeds")
+    stream = first_seen.feeds_stream(spark, source, glob=glob)
     first_seen.start_feed_first_seen(stream, work, f"{work}/_checkpoint")
     return first_seen.read_feed_first_seen(spark, work)
