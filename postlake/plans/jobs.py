@@ -306,11 +306,11 @@ def merge_seen_ledger(spark, folder):
     return ledger.merge_seen_ledger(seen, postings.select("jobId"), run_id)
 
 
-def hourly_incremental_run(spark, folder):
-    work = new_work_dir(spark, "hourly")
+def hourly_incremental_run(spark, folder, work=None):
+    """Publish, archive and load what landed since the last call with the same ``work`` folder (a fresh one by default)."""
+    work = work or new_work_dir(spark, "hourly")
     return publish.hourly_runs(
         spark,
-        T.crawls(spark, folder),
         T.search_pages(spark, folder),
         T.api_responses(spark, folder),
         T.detail_pages(spark, folder),

@@ -24,16 +24,12 @@ def new_postings(search_pages: DataFrame, api: DataFrame, pages: DataFrame, seen
 
 
 def write_topic(messages: DataFrame, topic_path: str, run_id: int, kafka_servers: str | None = None, topic: str = "jobs") -> None:
-    """Send messages to the topic: to Kafka when brokers are given, else as envelope Parquet files.
+    """Keep a run's messages as envelope files, and send them to Kafka when brokers are given.
 
-    The offline sink writes one folder per run (replaced on replay); partition
-    is the writing task and offsets increase within it, like a keyless producer.
+    There is one folder of files per run (replaced on replay); partition is the writing
+    task and offsets increase within it, like a keyless producer.  Kafka gets what the
+    files hold, so the run's ids can be recorded from them afterwards.
     """
-    if kafka_servers:
-        messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option(
-            "topic", topic
-        ).save()
-        return
     env = messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -43,7 +39,11 @@ def write_topic(messages: DataFrame, topic_path: str, run_id: int, kafka_servers
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    env.write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/run_id={run_id}")
+    path = f"{topic_path.rstrip('/')}/run_id={run_id}"
+    env.write.mode("overwrite").parquet(path)
+    if kafka_servers:
+        kept = messages.sparkSession.read.parquet(path).select("key", "value")
+        kept.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
 
 
 def read_topic_files(spark: SparkSession, topic_path: str) -> DataFrame:
@@ -115,7 +115,6 @@ def crawl_runs(crawls: DataFrame, n_runs: int) -> list[tuple[int, int]]:
 
 def hourly_runs(
     spark: SparkSession,
-    crawls: DataFrame,
     search_pages: DataFrame,
     api: DataFrame,
     pages: DataFrame,
@@ -126,8 +125,8 @@ def hourly_runs(
 ) -> DataFrame:
     """Successive scheduled runs over whole crawls in id order, then archive and bronze drain the topic.
 
-    Each run publishes the crawls no earlier run took, against the landed
-    ledger plus the ledger earlier runs left; the archive and the bronze
+    Each run publishes the landed crawls that no earlier run took, nor an earlier call with
+    the same ``work`` folder, against the landed ledger plus the ledger earlier runs left; the archive and the bronze
     loader are streaming queries over the published topic files, each with
     its own checkpoint, started after every run with an ``availableNow``
     trigger so each message is drained once.  Returns (jobId, payload, run_id).
@@ -135,13 +134,17 @@ def hourly_runs(
     from postlake.operators import archive, bronze
     from postlake.streaming import topic as topic_stream
 
-    topic_path, ledger_path = f"{work}/topic", f"{work}/ledger"
-    base_run = next_run_id(seen_ids)
-    for i, (lo, hi) in enumerate(crawl_runs(crawls, n_runs)):
-        run_id = base_run + i
+    topic_path, ledger_path, taken_path = f"{work}/topic", f"{work}/ledger", f"{work}/taken_crawls"
+    if ledger.path_exists(spark, taken_path):
+        taken = spark.read.schema("crawl_id long").parquet(f"{taken_path}/*")
+        search_pages = search_pages.join(taken, "crawl_id", "left_anti")
+    # The ranges are fixed before the first run records what it took.
+    for lo, hi in crawl_runs(search_pages.select("crawl_id").distinct(), n_runs):
         batch = search_pages.where(F.col("crawl_id").between(lo, hi))
         seen = seen_ids.select("jobId", "run_id").unionByName(ledger.read_ledger(spark, ledger_path))
-        publish_run(spark, batch, api, pages, seen.where(F.col("run_id") < run_id), topic_path, ledger_path, run_id, kafka_servers)
+        run_id = next_run_id(seen)
+        publish_run(spark, batch, api, pages, seen, topic_path, ledger_path, run_id, kafka_servers)
+        batch.select("crawl_id").distinct().write.parquet(f"{taken_path}/run-{run_id}-{lo}")
         stream = topic_stream.topic_stream(spark, topic_path)
         archive_rows = archive.archive_rows(stream, F.current_timestamp())
         archive_rows.writeStream.format("json").partitionBy("topic", "partition").option(

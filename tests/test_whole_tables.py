@@ -58,3 +58,11 @@ def test_crawls_without_location_count_their_jobs(spark, data_root):
     crawls = spark.read.parquet(f"{data_root}/sf0.001/crawls.parquet").withColumn("location", F.lit(None).cast("string"))
     pages = spark.read.parquet(f"{data_root}/sf0.001/search_pages.parquet")
     assert reports.crawl_overlap(crawls, pages).agg(F.sum("n_jobs")).first()[0] > 0
+
+
+def test_scheduled_runs_continue_where_the_last_one_ended(spark, data_root, tmp_path):
+    work, tables = str(tmp_path / "work"), f"{data_root}/sf0.001"
+    once = jobs.hourly_incremental_run(spark, tables, work).count()
+    assert once == jobs.enrich_postings(spark, tables).count() > 0
+    assert jobs.hourly_incremental_run(spark, tables, work).count() == once
+    assert spark.read.json(f"{work}/archive").count() == spark.read.parquet(f"{work}/bronze").count() == once
