@@ -1,6 +1,6 @@
-"""Unicode normal forms that Spark SQL lacks, as vectorised pandas UDFs over short strings.
+"""Unicode normal forms that Spark SQL lacks, as pandas UDFs over Arrow batches.
 
-Used for grouping names and titles; never applied to whole documents.
+Used for grouping names and titles, and for search over posting texts.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from urllib.parse import unquote_plus
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -85,6 +84,3 @@ def search_norm(c: Column) -> Column:
     """``%XX`` decoded as UTF-8 and ``+`` as space, then as :func:`name_norm`."""
     _ready()
     return _search_norm_udf(c)
-
-
-__all__ = ["casefold", "name_norm", "title_norm", "search_norm", "F"]

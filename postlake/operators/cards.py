@@ -46,21 +46,22 @@ def landed_pages(search_pages: DataFrame) -> DataFrame:
     """One row per distinct landed page with its parsed cards.
 
     Columns: crawl_id, page_no, status, ok, cards (NULL unless ok with html),
-    n_cards (0 without cards) and n_copies (landed rows of that page).
+    n_cards (0 without cards), fetched_at and n_copies (landed rows of that page).
     Copies of a page are identical, so any copy stands for the page; the
     grouping is partial on the map side and hashed by page, so a crawl with
     many pages spreads over many tasks.
     """
-    pages = _spread(search_pages.select("crawl_id", "page_no", "status", "html"))
+    pages = _spread(search_pages.select("crawl_id", "page_no", "status", "fetched_at", "html"))
     ok = is_ok(F.col("status"))
     parsed = pages.select(
         "crawl_id",
         "page_no",
         "status",
+        "fetched_at",
         ok.alias("ok"),
         html.card_facts(F.when(ok, F.col("html"))).alias("facts"),
     ).select(
-        "crawl_id", "page_no", "status", "ok",
+        "crawl_id", "page_no", "status", "fetched_at", "ok",
         F.transform("facts", _card).alias("cards"),
     )
     grouped = (
@@ -68,6 +69,7 @@ def landed_pages(search_pages: DataFrame) -> DataFrame:
         .agg(
             F.any_value("status").alias("status"),
             F.any_value("ok").alias("ok"),
+            F.any_value("fetched_at").alias("fetched_at"),
             F.any_value("cards").alias("cards"),
             F.count(F.lit(1)).alias("n_copies"),
         )

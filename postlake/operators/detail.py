@@ -62,13 +62,14 @@ def api_text(desc_html: Column) -> Column:
     return F.coalesce(F.array_join(facts["nodes"], "\n"), F.lit(""))
 
 
-def parse_api_responses(api_responses: DataFrame) -> DataFrame:
-    """Description text, bullet requirements and apply link of every usable API response."""
-    api = with_api_facts(unique_by(api_responses.select("jobId", "status", "body"), "jobId"))
+def parse_api_responses(api_responses: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Description text, bullet requirements and apply link of every usable API response, after its ``extra`` columns."""
+    api = with_api_facts(unique_by(api_responses.select("jobId", "status", "body", *extra), "jobId"))
     usable = api.where(F.col("api_ok") & F.col("api_object"))
-    text = usable.select("jobId", api_text(F.col("desc_html")).alias("description"), "api_apply_link")
+    text = usable.select("jobId", *extra, api_text(F.col("desc_html")).alias("description"), "api_apply_link")
     return text.select(
         "jobId",
+        *extra,
         "description",
         text_requirements(F.col("description")).alias("requirements"),
         F.col("api_apply_link").alias("applyLink"),
@@ -150,13 +151,14 @@ def page_apply_link(facts: Column, url: Column) -> Column:
     return F.coalesce(facts["button_href"], url)
 
 
-def parse_detail_pages(detail_pages: DataFrame) -> DataFrame:
-    """Description, requirement items and apply link of every fetched detail page."""
-    pages = unique_by(detail_pages.select("url", "status", "html"), "url")
+def parse_detail_pages(detail_pages: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Description, requirement items and apply link of every fetched detail page, after its ``extra`` columns."""
+    pages = unique_by(detail_pages.select("url", "status", "html", *extra), "url")
     pages = pages.where(is_ok(F.col("status")) & F.col("html").isNotNull())
-    facts = pages.select("url", html.page_facts(F.col("html")).alias("f"))
+    facts = pages.select("url", *extra, html.page_facts(F.col("html")).alias("f"))
     return facts.select(
         "url",
+        *extra,
         page_description(F.col("f")).alias("description"),
         heading_items(F.col("f"), LIVE_HEADINGS).alias("requirements"),
         page_apply_link(F.col("f"), F.col("url")).alias("applyLink"),

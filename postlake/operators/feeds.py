@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake import schemas
 from postlake.functions import rss
-from postlake.operators.cards import first_of
+from postlake.operators.cards import first_of, kept_pages
 from postlake.operators.wire import KEEP_NULLS
 from postlake.schemas import FEED_RECORD_FIELDS
 from postlake.session import ship_package
@@ -73,3 +73,24 @@ def feed_item_lifetimes(feeds: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_items"),
         F.count_distinct("title").alias("n_titles"),
     )
+
+
+def link_job_id(link: Column) -> Column:
+    """The digits that end a link's path, one closing slash aside; NULL when it ends otherwise."""
+    path = F.regexp_extract(link, r"^[^?#]*", 0)
+    return F.nullif(F.regexp_extract(path, r"([0-9]+)/?\z", 1), F.lit(""))
+
+
+def feed_card_overlap(feeds: DataFrame, search_pages: DataFrame) -> DataFrame:
+    """Every feed link with the job it names, and how often and since when search cards show that job."""
+    items = extract_feed_items(feeds).where(F.col("link").isNotNull())
+    links = items.groupBy("link").agg(
+        F.count_distinct("poll_id").alias("n_polls"), F.min("_fetched_ts").alias("first_in_feed")
+    )
+    shown = kept_pages(search_pages).select("fetched_at", F.explode("cards.jobId").alias("jobId"))
+    on_cards = shown.groupBy("jobId").agg(
+        F.count(F.lit(1)).alias("n_cards"), F.min("fetched_at").alias("first_on_card")
+    )
+    return links.withColumn("jobId", link_job_id(F.col("link"))).join(on_cards, "jobId", "left").select(
+        "link", "jobId", "n_polls", F.coalesce("n_cards", F.lit(0)).cast("long").alias("n_cards"), "first_in_feed", "first_on_card"
+    )

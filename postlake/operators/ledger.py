@@ -116,6 +116,28 @@ def seen_ledger_audit(seen: DataFrame) -> DataFrame:
     )
 
 
+def ledger_growth_by_run(seen: DataFrame) -> DataFrame:
+    """Ids each run was the first to list, and all ids listed up to that run.
+
+    The running total passes over one row per run; the ids themselves are only aggregated.
+    """
+    added = seen.groupBy("jobId").agg(F.min("run_id").alias("run_id")).groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
+    runs = seen.select("run_id").distinct().join(added, "run_id", "left")
+    upto = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return runs.select("run_id", F.coalesce("_n", F.lit(0)).cast("long").alias("n_added")).withColumn(
+        "total", F.sum("n_added").over(upto)
+    )
+
+
+# Ids that each run added to the ledger, with the running total.
+LEDGER_GROWTH_BY_RUN_SQL = """
+SELECT r.run_id, count(f.jobId) AS n_added, sum(count(f.jobId)) OVER (ORDER BY r.run_id)::BIGINT AS total
+FROM (SELECT DISTINCT run_id FROM seen_ids) r
+LEFT JOIN (SELECT jobId, min(run_id) AS run_id FROM seen_ids GROUP BY jobId) f ON f.run_id = r.run_id
+GROUP BY r.run_id
+"""
+
+
 def import_to_ledger(spark: SparkSession, state_file: str, ledger_path: str, run_id: int) -> DataFrame:
     """Import a JSON-array state file as one ledger run; return the distinct ids imported."""
     ids = import_seen_ledger(spark, state_file)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postlake.functions import fold
 from postlake.functions.text import is_ok, strip_ws
 from postlake.operators import cards as C
+from postlake.operators import detail
 
 CARD_FIELDS_CHANGING = ["title", "company", "location", "skills", "applyUrl"]
 
@@ -196,7 +197,8 @@ def title_family_counts(postings: DataFrame) -> DataFrame:
     )
 
 
-def _searches(crawls: DataFrame) -> DataFrame:
+def searches(crawls: DataFrame) -> DataFrame:
+    """Each crawl with its normalised search: keywords and location."""
     return crawls.select(
         "crawl_id",
         "started_at",
@@ -207,7 +209,7 @@ def _searches(crawls: DataFrame) -> DataFrame:
 
 def search_terms_summary(crawls: DataFrame, stats: DataFrame) -> DataFrame:
     """Crawls, new postings and mean kept pages per normalised search."""
-    s = _searches(crawls).join(stats.select("crawl_id", "kept_pages", "n_new"), "crawl_id", "left")
+    s = searches(crawls).join(stats.select("crawl_id", "kept_pages", "n_new"), "crawl_id", "left")
     return s.groupBy("keywords_norm", "location_norm").agg(
         F.count(F.lit(1)).alias("n_crawls"),
         F.coalesce(F.sum("n_new"), F.lit(0)).cast("long").alias("n_new"),
@@ -217,7 +219,7 @@ def search_terms_summary(crawls: DataFrame, stats: DataFrame) -> DataFrame:
 
 def crawl_overlap(crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Per crawl: distinct jobs, those already seen by an earlier crawl of the same search, and that crawl."""
-    s = _searches(crawls)
+    s = searches(crawls)
     # A search is named by its smallest crawl id, since its location may be NULL and NULLs don't join.
     search = Window.partitionBy("keywords_norm", "location_norm")
     s = s.withColumn("search_id", F.min("crawl_id").over(search))
@@ -271,6 +273,103 @@ def company_requirement_profile(postings: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def detail_fetch_coverage(new_cards: DataFrame, crawls: DataFrame, api_responses: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """Per UTC day of the first sighting: new postings and the shares with an ok API response, detail page and both."""
+    fetched = is_ok(F.col("status"))
+    api = api_responses.where(fetched).select("jobId").distinct().withColumn("_api", F.lit(1))
+    pages = detail_pages.where(fetched & (F.col("url") != "")).select(F.col("url").alias("applyUrl")).distinct()
+    days = crawls.select("crawl_id", F.to_date("started_at").alias("day"))
+    new = new_cards.select("jobId", "crawl_id", "applyUrl").join(days, "crawl_id", "left")
+    new = new.join(api, "jobId", "left").join(pages.withColumn("_page", F.lit(1)), "applyUrl", "left")
+    api_ok, page_ok = F.coalesce("_api", F.lit(0)), F.coalesce("_page", F.lit(0))
+    return new.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_new"),
+        F.avg(api_ok).alias("api_share"),
+        F.avg(page_ok).alias("page_share"),
+        F.avg(api_ok * page_ok).alias("both_share"),
+    )
+
+
+def _filled_daily(records: DataFrame, source: str, fields: list[str]) -> DataFrame:
+    """Per UTC day of ``fetched_at``: records, and how many have each field filled."""
+
+    def filled(name: str):
+        value = F.col(name)
+        is_list = records.schema[name].dataType.typeName() == "array"
+        return F.count(F.when(F.size(value) > 0 if is_list else value != "", 1))
+
+    per_day = records.groupBy(F.to_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.array(*[F.struct(F.lit(f).alias("field"), filled(f).alias("n")) for f in fields]).alias("_fields"),
+    )
+    return per_day.select("day", F.lit(source).alias("source"), "n_records", F.explode("_fields").alias("_f")).select(
+        "day", "source", F.col("_f.field").alias("field"), "n_records", (F.col("_f.n") / F.col("n_records")).alias("share")
+    )
+
+
+def markup_drift_daily(search_pages: DataFrame, detail_pages: DataFrame, api_responses: DataFrame) -> DataFrame:
+    """Per day, source and extracted field: the share of records with the field filled, and that of the day before.
+
+    A share that drops from one day to the next shows that the site's markup changed.
+    """
+    cards = C.landed_pages(search_pages).select("fetched_at", F.explode("cards").alias("_card")).select("fetched_at", "_card.*")
+    when = ("fetched_at",)
+    daily = (
+        _filled_daily(cards, "search_pages", C.CARD_COLS)
+        .unionByName(_filled_daily(detail.parse_detail_pages(detail_pages, when), "detail_pages", ["description", "requirements"]))
+        .unionByName(
+            _filled_daily(detail.parse_api_responses(api_responses, when), "api_responses", ["description", "requirements", "applyLink"])
+        )
+    )
+    days = Window.partitionBy("source", "field").orderBy("day")
+    return daily.withColumn("prev_share", F.lag("share").over(days))
+
+
+def listing_spells(crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
+    """Per search and job: each series of crawls that kept showing the job, and when it was found gone.
+
+    Only a crawl that reached the end of its results (an ok page without cards) proves a job
+    gone.  Two sightings belong to one spell when no such crawl of the search lies between them.
+    """
+    marked = C.mark_kept(C.landed_pages(search_pages.where(F.col("page_no") >= 0)))
+    complete = marked.where((F.col("page_no") == F.col("kept_pages")) & F.col("ok")).select("crawl_id", F.lit(1).alias("_complete"))
+    order = Window.partitionBy("keywords_norm", "location_norm").orderBy("started_at", "crawl_id")
+    later = order.rowsBetween(1, Window.unboundedFollowing)
+    done = F.col("_complete").isNotNull()
+    facts = (
+        searches(crawls)
+        .join(complete, "crawl_id", "left")
+        .withColumn("_upto", F.count("_complete").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_before", F.col("_upto") - done.cast("int"))
+        .withColumn("_next_complete", F.first(F.when(done, F.col("started_at")), ignorenulls=True).over(later))
+        .drop("_complete")
+    )
+    shown = marked.where("kept").select("crawl_id", F.explode("cards.jobId").alias("jobId")).where("jobId != ''").distinct()
+    job = ["keywords_norm", "location_norm", "jobId"]
+    sightings = Window.partitionBy(*job).orderBy("started_at", "crawl_id")
+    gone_between = F.col("_before") > F.lag("_upto").over(sightings)
+    seen = shown.join(facts, "crawl_id").withColumn("_starts", F.coalesce(gone_between, F.lit(True)).cast("int"))
+    seen = seen.withColumn("spell", F.sum("_starts").over(sightings).cast("int"))
+    return (
+        seen.groupBy(*job, "spell")
+        .agg(
+            F.count(F.lit(1)).alias("n_crawls"),
+            F.min("started_at").alias("opened_at"),
+            F.max(F.struct("started_at", "crawl_id", "_next_complete")).alias("_last"),
+        )
+        .select(
+            F.col("keywords_norm").alias("keywords"),
+            F.col("location_norm").alias("location"),
+            "jobId",
+            "spell",
+            "n_crawls",
+            "opened_at",
+            F.col("_last.started_at").alias("last_seen_at"),
+            F.col("_last._next_complete").alias("closed_at"),
+        )
+    )
+
+
 # Fetch outcomes per source and status, identical landed rows counted once.
 FETCH_STATUS_SUMMARY_SQL = """
 SELECT source, status, (status IS NOT NULL AND status NOT BETWEEN 400 AND 599) AS ok, count(*) AS n_rows

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators import archive, bronze, cards, detail, feeds, ledger, reports, similarity, topic, wire
+from postlake.operators import archive, bronze, cards, detail, feeds, ledger, reports, search, similarity, topic, wire
 from postlake.plans import publish
 from postlake.session import new_work_dir
 from postlake.sources import tables as T
@@ -78,6 +78,16 @@ def search_terms_summary(spark, folder):
     return reports.search_terms_summary(T.crawls(spark, folder), stats)
 
 
+def listing_spells(spark, folder):
+    return reports.listing_spells(T.crawls(spark, folder), T.search_pages(spark, folder))
+
+
+def markup_drift_daily(spark, folder):
+    return reports.markup_drift_daily(
+        T.search_pages(spark, folder), T.detail_pages(spark, folder), T.api_responses(spark, folder)
+    )
+
+
 # ----------------------------------------------------------------------------- detail
 
 
@@ -107,6 +117,12 @@ def detail_retry_candidates(spark, folder):
     )
 
 
+def detail_fetch_coverage(spark, folder):
+    return reports.detail_fetch_coverage(
+        _new_cards(spark, folder), T.crawls(spark, folder), T.api_responses(spark, folder), T.detail_pages(spark, folder)
+    )
+
+
 def page_detail_extended(spark, folder):
     return detail.page_detail_extended(_new_cards(spark, folder), T.detail_pages(spark, folder))
 
@@ -227,6 +243,15 @@ def repost_clusters(spark, folder):
     return similarity.repost_clusters(spark, topic.latest_posting_per_job(T.envelopes(spark, folder)))
 
 
+def search_postings(spark, folder):
+    searches = reports.searches(T.crawls(spark, folder)).select(F.col("keywords_norm").alias("keywords"))
+    return search.search_postings(topic.latest_posting_per_job(T.envelopes(spark, folder)), searches)
+
+
+def tag_posting_skills(spark, folder):
+    return search.tag_posting_skills(topic.latest_posting_per_job(T.envelopes(spark, folder)))
+
+
 # ----------------------------------------------------------------------------- bronze and archive
 
 
@@ -286,6 +311,21 @@ def seen_ledger_audit(spark, folder):
     return ledger.seen_ledger_audit(T.seen_ids(spark, folder))
 
 
+def ledger_growth_by_run(spark, folder):
+    return ledger.ledger_growth_by_run(T.seen_ids(spark, folder))
+
+
+def republish_lost_postings(spark, folder):
+    return publish.republish_lost_postings(
+        T.search_pages(spark, folder),
+        T.api_responses(spark, folder),
+        T.detail_pages(spark, folder),
+        T.seen_ids(spark, folder),
+        T.envelopes(spark, folder),
+        new_work_dir(spark, "republish"),
+    )
+
+
 def publish_new_postings(spark, folder):
     work = new_work_dir(spark, "publish")
     return publish.publish_new_postings(
@@ -334,6 +374,10 @@ def feed_item_lifetimes(spark, folder):
     return feeds.feed_item_lifetimes(T.feeds(spark, folder))
 
 
+def feed_card_overlap(spark, folder):
+    return feeds.feed_card_overlap(T.board_feeds(spark, folder), T.search_pages(spark, folder))
+
+
 # ----------------------------------------------------------------------------- streaming
 
 

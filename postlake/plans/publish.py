@@ -98,6 +98,29 @@ def publish_new_postings(
     return publish_run(spark, search_pages, api, pages, seen, topic_path, ledger_path, run_id)
 
 
+def republish_lost_postings(
+    search_pages: DataFrame, api: DataFrame, pages: DataFrame, seen_ids: DataFrame, envelopes: DataFrame, work: str
+) -> DataFrame:
+    """Send postings again that the ledger lists but the topic never received; return every lost id.
+
+    Postings are rebuilt from the landed pages and written to the topic files below ``work``.
+    An id that no kept page shows can't be rebuilt: its row has only the id and the run that
+    first listed it.  The ledger stays as it is, since it lists these ids already.
+    """
+    spark = seen_ids.sparkSession
+    received = wire.decode_postings(envelopes).select("jobId")
+    lost = seen_ids.groupBy("jobId").agg(F.min("run_id").alias("first_run")).join(received, "jobId", "left_anti")
+    lost.write.parquet(f"{work}/lost")
+    lost = spark.read.parquet(f"{work}/lost")
+    found = cards.first_sightings(search_pages).join(lost, "jobId", "left_semi")
+    detail.enrich_postings(found, api, pages).write.parquet(f"{work}/rebuilt")
+    rebuilt = spark.read.parquet(f"{work}/rebuilt")
+    write_topic(wire.encode_posting_messages(rebuilt), f"{work}/topic", next_run_id(seen_ids))
+    return lost.join(rebuilt, "jobId", "left").select(
+        "jobId", "first_run", "route", *cards.CARD_COLS[1:], "description", "requirements", "applyLink"
+    )
+
+
 def crawl_runs(crawls: DataFrame, n_runs: int) -> list[tuple[int, int]]:
     """Split crawl ids into ``n_runs`` successive, non-empty ``[lo, hi]`` ranges in id order.
 

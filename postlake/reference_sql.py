@@ -11,6 +11,7 @@ from postlake.operators import detail, ledger, reports, topic
 ALL = {
     "topic_partition_offsets": topic.TOPIC_PARTITION_OFFSETS_SQL,
     "seen_ledger_audit": ledger.SEEN_LEDGER_AUDIT_SQL,
+    "ledger_growth_by_run": ledger.LEDGER_GROWTH_BY_RUN_SQL,
     "export_seen_ledger": ledger.DISTINCT_LEDGER_IDS_SQL,
     "import_seen_ledger": ledger.DISTINCT_LEDGER_IDS_SQL,
     "read_topic": topic.READ_TOPIC_SQL,

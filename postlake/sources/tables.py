@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLES = ("crawls", "search_pages", "api_responses", "detail_pages", "seen_ids", "feeds", "envelopes")
+TABLES = ("crawls", "search_pages", "api_responses", "detail_pages", "seen_ids", "feeds", "board_feeds", "envelopes")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -51,3 +51,7 @@ def feeds(spark, folder):
 
 def envelopes(spark, folder):
     return read_table(spark, folder, "envelopes")
+
+
+def board_feeds(spark, folder):
+    return read_table(spark, folder, "board_feeds")
