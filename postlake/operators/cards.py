@@ -21,13 +21,14 @@ CARD_COLS = ["jobId", "title", "company", "location", "skills", "applyUrl"]
 SIGHTING_COLS = ["jobId", "crawl_id", "page_no", "card_pos", "title", "company", "location", "skills", "applyUrl"]
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give a parse enough tasks when the input arrives as a few large splits."""
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+def _spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores when they arrive in fewer splits than that.
+
+    Parsing costs far more than moving a page.  The input then has less than one split a core,
+    which bounds what is moved; larger inputs are parsed where they are read.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages
 
 
 def _card(c):
@@ -53,26 +54,14 @@ def landed_pages(search_pages: DataFrame) -> DataFrame:
     """
     pages = _spread(search_pages.select("crawl_id", "page_no", "status", "fetched_at", "html"))
     ok = is_ok(F.col("status"))
-    parsed = pages.select(
-        "crawl_id",
-        "page_no",
-        "status",
-        "fetched_at",
-        ok.alias("ok"),
-        html.card_facts(F.when(ok, F.col("html"))).alias("facts"),
-    ).select(
-        "crawl_id", "page_no", "status", "fetched_at", "ok",
-        F.transform("facts", _card).alias("cards"),
-    )
+    parsed = pages.withColumn("facts", html.card_facts(F.when(ok, F.col("html"))))
+    # One struct per page: the pagination cut reads other fields of it than the cards' users do,
+    # and only an equal shuffle of whole pages lets Spark parse them once for both.
+    page = F.struct("status", ok.alias("ok"), "fetched_at", F.transform("facts", _card).alias("cards"))
     grouped = (
         parsed.groupBy("crawl_id", "page_no")
-        .agg(
-            F.any_value("status").alias("status"),
-            F.any_value("ok").alias("ok"),
-            F.any_value("fetched_at").alias("fetched_at"),
-            F.any_value("cards").alias("cards"),
-            F.count(F.lit(1)).alias("n_copies"),
-        )
+        .agg(F.any_value(page).alias("_page"), F.count(F.lit(1)).alias("n_copies"))
+        .select("crawl_id", "page_no", "_page.*", "n_copies")
     )
     return grouped.withColumn(
         "n_cards", F.when(F.col("cards").isNull(), F.lit(0)).otherwise(F.size("cards")).cast("int")
