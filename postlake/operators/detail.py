@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postlake.functions import html
 from postlake.functions.text import empty_list, first_nonempty, is_ok, object_ok, parse_object, text_requirements
 from postlake.operators.cards import CARD_COLS
+from postlake.schemas import DETAIL_FACTS
 
 # Heading phrases of the live rule and of the extended and cascading variants.
 LIVE_HEADINGS = r"(?iu)requirements|qualifications"
@@ -166,15 +167,20 @@ def parse_detail_pages(detail_pages: DataFrame, extra: tuple = ()) -> DataFrame:
 
 
 def _needed_pages(detail_pages: DataFrame, links: DataFrame) -> DataFrame:
-    """Distinct detail pages whose URL is among ``links.applyUrl``, with ``page_ok``."""
+    """Distinct detail pages whose URL is among ``links.applyUrl``, with ``page_ok`` and the facts of ok pages.
+
+    Each page is parsed here, before joins, so that cards sharing a link share the parse and
+    no HTML is shuffled to them.
+    """
     pages = unique_by(detail_pages.select("url", "status", "html"), "url")
     wanted = links.select(F.col("applyUrl").alias("url")).distinct()
     pages = pages.join(wanted, "url", "left_semi")
     return pages.select(
         "url",
+        F.lit(True).alias("has_page_row"),
         F.col("status").alias("page_status"),
         is_ok(F.col("status")).alias("page_ok"),
-        "html",
+        html.page_facts(F.when(is_ok(F.col("status")), F.col("html"))).alias("page"),
     )
 
 
@@ -201,11 +207,11 @@ def routed(new_cards: DataFrame, api_responses: DataFrame, detail_pages: DataFra
     others = with_api.where(~needs_page)
     pages = _needed_pages(detail_pages, candidates)
     paged = candidates.join(pages, candidates["applyUrl"] == pages["url"], "left").drop("url")
-    paged = paged.withColumn("has_page_row", F.col("page_status").isNotNull() | F.col("html").isNotNull() | F.col("page_ok").isNotNull())
+    paged = paged.withColumn("has_page_row", F.coalesce("has_page_row", F.lit(False)))
     others = (
         others.withColumn("page_status", F.lit(None).cast("int"))
         .withColumn("page_ok", F.lit(None).cast("boolean"))
-        .withColumn("html", F.lit(None).cast("string"))
+        .withColumn("page", F.lit(None).cast(DETAIL_FACTS))
         .withColumn("has_page_row", F.lit(False))
     )
     both = paged.unionByName(others)
@@ -238,16 +244,14 @@ def enrich_postings(new_cards: DataFrame, api_responses: DataFrame, detail_pages
     """Each new card with its detail by route: the nine posting fields and ``route``."""
     r = routed(new_cards, api_responses, detail_pages)
     is_api = F.col("route") == "api"
-    is_page = (F.col("route") == "page") & F.col("html").isNotNull()
-    # Parse only what the route needs: the masked input is NULL elsewhere.
-    r = r.withColumn("_api_text", api_text(F.when(is_api, F.col("desc_html")))).withColumn(
-        "_pf", html.page_facts(F.when(is_page, F.col("html")))
-    )
-    description = F.when(is_api, F.col("_api_text")).when(is_page, page_description(F.col("_pf")))
+    is_page = (F.col("route") == "page") & F.col("page").isNotNull()
+    # Only descriptions that the route needs are parsed: the masked input is NULL elsewhere.
+    r = r.withColumn("_api_text", api_text(F.when(is_api, F.col("desc_html"))))
+    description = F.when(is_api, F.col("_api_text")).when(is_page, page_description(F.col("page")))
     requirements = F.when(is_api, text_requirements(F.col("_api_text"))).when(
-        is_page, heading_items(F.col("_pf"), LIVE_HEADINGS)
+        is_page, heading_items(F.col("page"), LIVE_HEADINGS)
     )
-    apply_link = F.when(is_api, F.col("api_apply_link")).when(is_page, page_apply_link(F.col("_pf"), F.col("applyUrl")))
+    apply_link = F.when(is_api, F.col("api_apply_link")).when(is_page, page_apply_link(F.col("page"), F.col("applyUrl")))
     return r.select(
         *CARD_COLS,
         description.alias("description"),
@@ -266,15 +270,14 @@ def page_detail_extended(new_cards: DataFrame, detail_pages: DataFrame) -> DataF
     candidates = new_cards.where(_has_link(link))
     pages = _needed_pages(detail_pages, candidates)
     joined = candidates.join(pages, candidates["applyUrl"] == pages["url"], "left").drop("url")
-    usable = F.coalesce(F.col("page_ok"), F.lit(False)) & F.col("html").isNotNull()
-    joined = joined.withColumn("_f", html.page_facts(F.when(usable, F.col("html"))))
-    by_heading = heading_items(F.col("_f"), EXTENDED_HEADINGS)
-    reqs = F.when(F.size(by_heading) > 0, by_heading).otherwise(F.coalesce(F.col("_f")["first_list"], empty_list()))
+    usable = F.col("page").isNotNull()
+    by_heading = heading_items(F.col("page"), EXTENDED_HEADINGS)
+    reqs = F.when(F.size(by_heading) > 0, by_heading).otherwise(F.coalesce(F.col("page")["first_list"], empty_list()))
     with_page = joined.select(
         "jobId",
-        F.when(usable, page_description(F.col("_f"))).otherwise(F.lit("")).alias("description"),
+        F.when(usable, page_description(F.col("page"))).otherwise(F.lit("")).alias("description"),
         F.when(usable, reqs).otherwise(empty_list()).alias("requirements"),
-        F.when(usable, page_apply_link(F.col("_f"), link)).otherwise(link).alias("applyLink"),
+        F.when(usable, page_apply_link(F.col("page"), link)).otherwise(link).alias("applyLink"),
     )
     without = new_cards.where(~_has_link(link)).select(
         "jobId", F.lit("").alias("description"), empty_list().alias("requirements"), F.lit(None).cast("string").alias("applyLink")
@@ -287,9 +290,7 @@ def resolve_apply_links(cards: DataFrame, detail_pages: DataFrame) -> DataFrame:
     links = cards.where(_has_link(F.col("applyUrl"))).select("applyUrl").distinct()
     pages = _needed_pages(detail_pages, links)
     joined = links.join(pages, links["applyUrl"] == pages["url"], "left").drop("url")
-    usable = F.coalesce(F.col("page_ok"), F.lit(False)) & F.col("html").isNotNull()
-    facts = html.page_facts(F.when(usable, F.col("html")))
-    return joined.select("applyUrl", F.coalesce(facts["button_href"], F.col("applyUrl")).alias("applyLink"))
+    return joined.select("applyUrl", F.coalesce(F.col("page.button_href"), F.col("applyUrl")).alias("applyLink"))
 
 
 def _cascade_headings(facts: Column) -> Column:
@@ -306,10 +307,8 @@ def cascade_requirements(new_cards: DataFrame, api_responses: DataFrame, detail_
     """The cascading variant: first non-empty of text bullets, heading lists and first list."""
     r = routed(new_cards, api_responses, detail_pages)
     is_api = F.col("route") == "api"
-    is_page = (F.col("route") == "page") & F.col("html").isNotNull()
-    r = r.withColumn("_af", html.fragment_facts(F.when(is_api, F.coalesce(F.col("desc_html"), F.lit(""))))).withColumn(
-        "_pf", html.page_facts(F.when(is_page, F.col("html")))
-    )
+    is_page = (F.col("route") == "page") & F.col("page").isNotNull()
+    r = r.withColumn("_af", html.fragment_facts(F.when(is_api, F.coalesce(F.col("desc_html"), F.lit("")))))
     api_desc = F.coalesce(F.array_join(F.col("_af")["nodes"], "\n"), F.lit(""))
     api_reqs = _first_nonempty_list(
         text_requirements(api_desc),
@@ -317,14 +316,14 @@ def cascade_requirements(new_cards: DataFrame, api_responses: DataFrame, detail_
         F.coalesce(F.col("_af")["first_list"], empty_list()),
     )
     page_reqs = _first_nonempty_list(
-        _cascade_headings(F.col("_pf")), F.coalesce(F.col("_pf")["first_list"], empty_list())
+        _cascade_headings(F.col("page")), F.coalesce(F.col("page")["first_list"], empty_list())
     )
     return r.select(
         "jobId",
         "route",
-        F.when(is_api, api_desc).when(is_page, page_description(F.col("_pf"))).alias("description"),
+        F.when(is_api, api_desc).when(is_page, page_description(F.col("page"))).alias("description"),
         F.when(is_api, api_reqs).when(is_page, page_reqs).alias("requirements"),
         F.when(is_api, F.col("api_apply_link"))
-        .when(is_page, page_apply_link(F.col("_pf"), F.col("applyUrl")))
+        .when(is_page, page_apply_link(F.col("page"), F.col("applyUrl")))
         .alias("applyLink"),
     )

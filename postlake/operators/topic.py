@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions import fold
-from postlake.operators.wire import DEFAULT_TOPIC, decode_postings, of_topic
+from postlake.operators.wire import DEFAULT_TOPIC, KEEP_NULLS, decode_postings, of_topic
 from postlake.schemas import POSTING_FIELDS
+from postlake.session import saved
 
 PAYLOAD_FIELDS = POSTING_FIELDS[1:]
 
@@ -99,26 +100,53 @@ def combine_latest(partial: DataFrame) -> DataFrame:
 
 
 def posting_versions(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Runs of equal posting content per job on the topic, each with the interval it was current."""
+    """Runs of equal posting content per job on the topic, each with the interval it was current.
+
+    One id may hold a large share of all messages, so no task orders all messages of an id.
+    They are compared within each hour; a short row per id and hour carries the last content,
+    the message count and the next version over to its neighbours.
+    """
+    position = ["timestamp", "partition", "offset"]
     rows = _with_time(envelopes, topic).where(F.col("jobId").isNotNull())
-    content = F.struct(*PAYLOAD_FIELDS)
-    order = Window.partitionBy("jobId").orderBy("timestamp", "partition", "offset")
-    rows = rows.withColumn("_c", content).withColumn(
-        "_new", F.coalesce(~F.lag("_c").over(order).eqNullSafe(F.col("_c")), F.lit(True)).cast("int")
-    )
-    rows = rows.withColumn("version", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    runs = rows.groupBy("jobId", "version").agg(
-        F.min(F.struct("timestamp", "partition", "offset", "_c")).alias("_first"),
-        F.count(F.lit(1)).alias("n_messages"),
+    content = F.md5(F.to_json(F.struct(*PAYLOAD_FIELDS), KEEP_NULLS))
+    rows = saved(rows.withColumn("_content", content).withColumn("_hour", F.date_trunc("hour", "timestamp")), "versions")
+    by_hour = Window.partitionBy("jobId").orderBy("_hour")
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("jobId", "_hour").orderBy(*position)
+
+    hours = rows.groupBy("jobId", "_hour").agg(
+        F.max(F.struct(*position, "_content")).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
-    by_version = Window.partitionBy("jobId").orderBy("version")
-    return runs.select(
+    hours = hours.select(
         "jobId",
-        "version",
-        *[F.col("_first._c")[f].alias(f) for f in PAYLOAD_FIELDS],
-        F.col("_first.timestamp").alias("valid_from"),
-        F.lead(F.col("_first.timestamp")).over(by_version).alias("valid_to"),
-        "n_messages",
+        "_hour",
+        F.lag(F.col("_last._content")).over(by_hour).alias("_carried"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("jobId")).alias("_total"),
+    )
+    numbered = rows.withColumn("_previous", F.lag("_content").over(inside)).withColumn("_nth", F.row_number().over(inside))
+    starts = numbered.join(hours, ["jobId", "_hour"]).where(
+        ~F.coalesce("_previous", "_carried").eqNullSafe(F.col("_content"))
+    )
+    starts = saved(starts.withColumn("_at", F.col("_before") + F.col("_nth")), "version-starts")
+
+    start = F.struct("_at", "timestamp")
+    hours = starts.groupBy("jobId", "_hour").agg(F.min(start).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    hours = hours.select(
+        "jobId",
+        "_hour",
+        F.lead("_first").over(by_hour).alias("_following"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_versions"),
+    )
+    versions = starts.withColumn("_next", F.lead(start).over(inside)).withColumn("_nth", F.row_number().over(inside))
+    versions = versions.join(hours, ["jobId", "_hour"]).withColumn("_next", F.coalesce("_next", "_following"))
+    return versions.select(
+        "jobId",
+        (F.col("_versions") + F.col("_nth")).cast("int").alias("version"),
+        *PAYLOAD_FIELDS,
+        F.col("timestamp").alias("valid_from"),
+        F.col("_next.timestamp").alias("valid_to"),
+        (F.coalesce(F.col("_next._at"), F.col("_total") + 1) - F.col("_at")).alias("n_messages"),
     )
 
 
@@ -138,25 +166,12 @@ def company_name_variants(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> D
     )
 
 
-def approx_distinct_jobs_daily(envelopes: DataFrame, topic: str = DEFAULT_TOPIC, exact_below: int = 100) -> DataFrame:
-    """Exact messages and approximate distinct job ids per UTC day.
-
-    Days whose estimate is small are recounted exactly, where the sketch's
-    relative error would matter most; large days keep the sketch (1% RSD).
-    """
-    rows = decode_postings(envelopes, topic, extra=("timestamp",)).withColumn("day", F.to_date("timestamp"))
-    approx = rows.groupBy("day").agg(
+def approx_distinct_jobs_daily(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Exact messages and approximate distinct job ids per UTC day, from one sketch a day (about 1 % off)."""
+    rows = decode_postings(envelopes, topic, extra=("timestamp",))
+    return rows.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.approx_count_distinct("jobId", 0.01).alias("_est"),
-    )
-    small = approx.where(F.col("_est") < F.lit(exact_below * 2)).select("day")
-    exact = (
-        rows.join(F.broadcast(small), "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("jobId").alias("_exact"))
-    )
-    return approx.join(exact, "day", "left").select(
-        "day", "n_messages", F.coalesce("_exact", "_est").cast("long").alias("n_jobs")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("jobId", F.lit(14))), F.lit(0)).alias("n_jobs"),
     )
 
 

@@ -435,8 +435,8 @@ def stream_publish_new_postings(spark, folder):
         stream,
         work,
         f"{work}/_checkpoint",
-        T.api_responses(spark, folder),
-        T.detail_pages(spark, folder),
+        lambda: T.api_responses(spark, folder),
+        lambda: T.detail_pages(spark, folder),
         T.seen_ids(spark, folder),
     )
     return first_seen.read_published(spark, work)

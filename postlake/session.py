@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,6 +58,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that a job reads more than once to a fresh shared folder, and read them back."""
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -16,6 +16,8 @@ from the checkpoint neither repeats nor loses an id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,12 +108,13 @@ def read_first_seen(spark: SparkSession, work: str) -> DataFrame:
 # ----------------------------------------------------------------------------- continuous publisher
 
 
-def publish_batch(work: str, api: DataFrame, detail_pages: DataFrame, seen: DataFrame):
+def publish_batch(work: str, api: Callable[[], DataFrame], detail_pages: Callable[[], DataFrame], seen: DataFrame):
     """``foreachBatch`` function of the continuous publisher.
 
     New first sightings minus the landed ledger are enriched, sent as
     topic messages (``topic/run_id=<batch>``), then appended to the ledger
-    (``ledger/run_id=<batch>``) and the first-seen state.
+    (``ledger/run_id=<batch>``) and the first-seen state.  ``api`` and ``detail_pages``
+    open their tables anew for every batch, so that responses landed since the start count.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -120,7 +123,7 @@ def publish_batch(work: str, api: DataFrame, detail_pages: DataFrame, seen: Data
         state_dir = _batch_dir(f"{work}/emitted", batch_id)
         fresh.write.mode("overwrite").parquet(state_dir)
         firsts = spark.read.schema(EMITTED).parquet(state_dir)
-        postings = detail.enrich_postings(cards.drop_seen(firsts, seen), api, detail_pages)
+        postings = detail.enrich_postings(cards.drop_seen(firsts, seen), api(), detail_pages())
         write_topic(wire.encode_posting_messages(postings), f"{work}/topic", batch_id)
         sent = spark.read.parquet(f"{work}/topic/run_id={batch_id}")
         ids = sent.select(F.get_json_object(utf8_text(F.col("value")), "$.jobId").alias("jobId"))
