@@ -14,7 +14,7 @@ from postlake.operators import archive, bronze, cards, detail, feeds, ledger, re
 from postlake.plans import publish
 from postlake.session import new_work_dir
 from postlake.sources import tables as T
-from postlake.streaming import first_seen
+from postlake.streaming import alerts, first_seen
 from postlake.streaming import topic as topic_streams
 
 
@@ -448,3 +448,10 @@ def stream_feed_first_seen(spark, folder):
     stream = first_seen.feeds_stream(spark, source, glob=glob)
     first_seen.start_feed_first_seen(stream, work, f"{work}/_checkpoint")
     return first_seen.read_feed_first_seen(spark, work)
+
+
+def stream_search_alerts(spark, folder):
+    work = new_work_dir(spark, "stream-alerts")
+    searches = reports.searches(T.crawls(spark, folder)).selectExpr("keywords_norm AS keywords", "location_norm AS location")
+    alerts.start_alerts(_topic_stream(spark, folder), searches, f"{work}/alerts", f"{work}/_checkpoint")
+    return alerts.read_alerts(spark, f"{work}/alerts")
