@@ -58,6 +58,15 @@ def one_value(text: Column) -> Column:
     return F.coalesce(F.size(pair) == 2, F.lit(False))
 
 
+# From the end of the last match: whole strings and anything else but numbers, then a number.
+_NEXT_NUMBER = r'(?s)\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number in it as a string of the same digits."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+
+
 def looks_like_object(text: Column) -> Column:
     """The text is one JSON value that starts with ``{``, JSON white space aside."""
     return F.btrim(text, F.lit(JSON_WS)).startswith("{") & one_value(text)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import utf8_text
-from postlake.operators.wire import DEFAULT_TOPIC, decoded_fields, of_topic
+from postlake.operators.wire import DEFAULT_TOPIC, decode, of_topic
 
 ARCHIVE_COLS = ["archive_name", "topic", "partition", "offset", "payload"]
 
@@ -67,17 +67,10 @@ def export_archive_files(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def rebuild_bronze(spark, archive_path: str, target: str, clock: Column | None = None) -> DataFrame:
-    """Bronze rebuilt from the archive alone: each payload decoded as a message value.
-
-    The rebuilt table replaces whatever ``target`` held, so a rerun after a
-    partial rebuild never appends twice.
-    """
+    """Bronze rebuilt from the archive alone, in the new folder ``target``: each payload decoded as a message value."""
     from postlake.operators import bronze
 
-    rows = read_archive(spark, archive_path)
-    stamped = rows.select(
-        *decoded_fields(F.col("payload")),
-        (clock if clock is not None else bronze.clock_now()).cast("timestamp").alias("ingest_ts"),
-    )
-    bronze.write_bronze(stamped, target, mode="overwrite")
+    rows = decode(read_archive(spark, archive_path), value="payload")
+    stamped = rows.withColumn("ingest_ts", (clock if clock is not None else bronze.clock_now()).cast("timestamp"))
+    bronze.write_bronze(stamped, target, mode="errorifexists")
     return bronze.read_bronze(spark, target)

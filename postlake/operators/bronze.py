@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators.wire import DEFAULT_TOPIC, decoded_fields, of_topic
+from postlake.operators.wire import DEFAULT_TOPIC, decode, of_topic
 from postlake.schemas import BRONZE, POSTING_FIELDS
 
 BRONZE_COLS = POSTING_FIELDS + ["ingest_ts"]
@@ -24,8 +24,7 @@ def clock_now() -> Column:
 
 def to_bronze_rows(envelopes: DataFrame, clock: Column, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """Envelopes of the topic as bronze rows: nine decoded fields and ``ingest_ts``."""
-    env = of_topic(envelopes, topic)
-    return env.select(*decoded_fields(F.col("value")), clock.cast("timestamp").alias("ingest_ts"))
+    return decode(of_topic(envelopes, topic)).withColumn("ingest_ts", clock.cast("timestamp"))
 
 
 def write_bronze(rows: DataFrame, path: str, mode: str = "append") -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.text import json_kind, object_ok, parse_object, utf8_text
+from postlake.functions.text import json_kind, object_ok, parse_object, quote_numbers, utf8_text
 from postlake.schemas import CARD_FIELDS, FEED_RECORD_FIELDS, POSTING_FIELDS
 
 # requirements is read as raw JSON text first, so that a non-array value makes
@@ -39,18 +39,32 @@ def encode_posting_messages(postings: DataFrame, topic: str = DEFAULT_TOPIC) ->
     )
 
 
-def decoded_fields(value: Column) -> list[Column]:
-    """The nine posting fields of a message value; all NULL unless it is one JSON object."""
-    text = utf8_text(value)
-    parsed = parse_object(text, POSTING_DDL)
-    good = object_ok(text, parsed)
-    raw = parsed["requirements"]
-    # Only a JSON array counts; a string whose text looks like one does not.
-    is_array = F.schema_of_variant(parse_object(text, "requirements variant")["requirements"]).startswith("ARRAY")
-    items = F.when(is_array, F.from_json(raw, "array<string>"))
-    fields = {f: parsed[f] for f in POSTING_FIELDS}
-    fields["requirements"] = items
-    return [F.when(good, fields[f]).alias(f) for f in POSTING_FIELDS]
+def _with_exact_numbers(exact: Column, read: Column) -> Column:
+    """The value with its numbers as written; objects and arrays keep the text in which their numbers aren't quoted."""
+    return F.when(read.startswith("{") | read.startswith("["), read).otherwise(exact)
+
+
+def decode(messages: DataFrame, *keep: str, value: str = "value") -> DataFrame:
+    """The columns ``keep`` and the nine posting fields of each message; all nine NULL unless it is one JSON object.
+
+    Spark's JSON reader rewrites numbers (1.50 becomes 1.5, long ones lose digits).  Each message
+    is therefore read a second time with its numbers quoted, which keeps their digits.
+    """
+    text = F.col("_text")
+    read = messages.select(*keep, utf8_text(F.col(value)).alias("_text"))
+    read = read.select(
+        *keep,
+        "_text",
+        parse_object(text, POSTING_DDL).alias("_read"),
+        parse_object(quote_numbers(text), POSTING_DDL).alias("_exact"),
+        # Only a JSON array counts; a string whose text looks like one does not.
+        F.schema_of_variant(parse_object(text, "requirements variant")["requirements"]).startswith("ARRAY").alias("_is_list"),
+    )
+    read = read.select(*keep, "_read", "_exact", "_is_list", object_ok(text, F.col("_read")).alias("_good"))
+    fields = {f: _with_exact_numbers(F.col("_exact")[f], F.col("_read")[f]) for f in POSTING_FIELDS}
+    items = [F.from_json(F.col(c)["requirements"], "array<string>") for c in ("_exact", "_read")]
+    fields["requirements"] = F.when(F.col("_is_list"), F.zip_with(*items, _with_exact_numbers))
+    return read.select(*keep, *[F.when(F.col("_good"), fields[f]).alias(f) for f in POSTING_FIELDS])
 
 
 def of_topic(envelopes: DataFrame, topic: str | None) -> DataFrame:
@@ -59,8 +73,7 @@ def of_topic(envelopes: DataFrame, topic: str | None) -> DataFrame:
 
 def decode_postings(envelopes: DataFrame, topic: str | None = DEFAULT_TOPIC, extra: tuple = ()) -> DataFrame:
     """One row per message: position and the nine posting fields."""
-    env = of_topic(envelopes, topic)
-    return env.select("topic", "partition", "offset", *extra, *decoded_fields(F.col("value")))
+    return decode(of_topic(envelopes, topic), "topic", "partition", "offset", *extra)
 
 
 def bad_reason(value: Column) -> Column:

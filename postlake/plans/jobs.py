@@ -294,7 +294,7 @@ def rebuild_bronze_from_archive(spark, folder):
     path = new_work_dir(spark, "archive")
     clock = bronze.clock_now()
     archive.write_archive(archive.archive_rows(T.envelopes(spark, folder), clock), path)
-    target = new_work_dir(spark, "bronze-rebuilt")
+    target = f"{new_work_dir(spark, 'bronze-rebuilt')}/bronze"
     return archive.rebuild_bronze(spark, path, target, clock)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions import fold
 from postlake.operators.search import words
-from postlake.operators.wire import decoded_fields
+from postlake.operators.wire import decode
 
 KEYS = ["keywords", "location", "jobId"]
 ALERTS = "keywords string, location string, jobId string, title string"
@@ -41,8 +41,7 @@ def start_alerts(stream: DataFrame, searches: DataFrame, path: str, checkpoint:
     The alerts raised are kept in the checkpointed state store and never expire, so neither a
     replay, a later version of the posting nor a restart raises one twice.
     """
-    postings = stream.select(*decoded_fields(F.col("value")))
-    alerts = matches(postings, searches).dropDuplicates(KEYS)
+    alerts = matches(decode(stream), searches).dropDuplicates(KEYS)
     writer = alerts.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators.bronze import BRONZE_COLS, read_bronze
-from postlake.operators.wire import DEFAULT_TOPIC, bad_reason, decoded_fields, of_topic
+from postlake.operators.wire import DEFAULT_TOPIC, bad_reason, decode, of_topic
 from postlake.schemas import ENVELOPE
 from postlake.streaming.changelog import latest_rows, write_changelog
 
@@ -64,7 +64,7 @@ def start_bronze_ingest(stream: DataFrame, bronze_path: str, checkpoint: str, on
     ``current_timestamp()`` is fixed per micro-batch in a streaming query, so
     all rows of a batch share one ``ingest_ts``.
     """
-    rows = stream.select(*decoded_fields(F.col("value")), F.current_timestamp().alias("ingest_ts"))
+    rows = decode(stream).withColumn("ingest_ts", F.current_timestamp())
     writer = (
         rows.select(*BRONZE_COLS)
         .writeStream.format("parquet")
@@ -108,7 +108,7 @@ def start_company_counts(stream: DataFrame, changelog: str, checkpoint: str, onc
     exactly: messages are the sum of the counts, distinct jobs the number of
     keys with a jobId.  State is never expired (no watermark).
     """
-    decoded = stream.select(*decoded_fields(F.col("value")))
+    decoded = decode(stream)
     company = F.nullif(F.col("company"), F.lit(""))
     counts = decoded.groupBy(company.alias("company"), "jobId").agg(F.count(F.lit(1)).alias("n"))
     writer = (
@@ -129,7 +129,7 @@ def company_counts(spark: SparkSession, changelog: str) -> DataFrame:
 def start_hourly_counts(stream: DataFrame, changelog: str, checkpoint: str, once: bool = True):
     """Running per-(topic, hour, jobId) counts of messages and bad messages, late ones in their own hour."""
     on_jobs = F.col("topic") == F.lit(DEFAULT_TOPIC)
-    decoded = stream.select("topic", "timestamp", "value", decoded_fields(F.col("value"))[0])
+    decoded = decode(stream, "topic", "timestamp", "value")
     rows = decoded.select(
         "topic",
         F.date_trunc("hour", F.col("timestamp")).alias("hour"),

@@ -66,6 +66,27 @@ def test_decode_keeps_one_row_per_message(spark):
     assert good.requirements == ["a", "1", None, '{"x":2}']
 
 
+def test_numbers_keep_their_digits(spark):
+    # Made-up messages: numbers where the format has strings, and strings that look like numbers or objects.
+    values = [
+        b'{"jobId": 12345678901234567890.10, "title": "5, -6: 7 \\" 8", "company": -1.50e+3, "location": {"a": 1.5, "b": "2"}}',
+        b'{"jobId": "{1}", "title": true, "skills": [1, "x 2"], "requirements": [1.50, "2.50", {"n": 3}, null, [4]]}',
+        b'{"jobId": 7,\n "title": "\xc3\xa9 9", "requirements": []}',
+    ]
+    rows = {r.offset: r for r in wire.decode_postings(_envelopes(spark, values)).collect()}
+    assert (rows[0].jobId, rows[0].title, rows[0].company) == ("12345678901234567890.10", '5, -6: 7 " 8', "-1.50e+3")
+    assert rows[0].location == '{"a":1.5,"b":"2"}'
+    assert (rows[1].jobId, rows[1].title, rows[1].skills) == ("{1}", "true", '[1,"x 2"]')
+    assert rows[1].requirements == ["1.50", "2.50", '{"n":3}', None, "[4]"]
+    assert (rows[2].jobId, rows[2].title, rows[2].requirements) == ("7", "\u00e9 9", [])
+
+
+def test_very_long_messages_are_decoded(spark):
+    text = "word 1, " * 200_000
+    row = wire.decode_postings(_envelopes(spark, [('{"jobId": 1.0, "description": "%s"}' % text).encode()])).first()
+    assert row.jobId == "1.0" and row.description == text
+
+
 def test_encode_then_decode_round_trip(spark):
     postings = spark.createDataFrame(
         [
