@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators.wire import DEFAULT_TOPIC, decode, of_topic
 from postlake.schemas import BRONZE, POSTING_FIELDS
+from postlake.sources import files
 
 BRONZE_COLS = POSTING_FIELDS + ["ingest_ts"]
 
@@ -57,16 +58,33 @@ def company_posting_totals(bronze: DataFrame) -> DataFrame:
     )
 
 
-def compact_bronze(spark: SparkSession, source: str, target: str, files_per_company: int = 1) -> DataFrame:
-    """Rewrite a bronze table into a new folder with fewer, larger files per company.
+def read_current_bronze(spark: SparkSession, table: str) -> DataFrame:
+    """The live version of a versioned bronze table."""
+    return read_bronze(spark, files.live_folders(spark, table)[0])
 
-    The new table is written completely before it is read; readers of ``source``
-    keep seeing the old files, and switching readers to ``target`` is one step.
+
+def compact_bronze(spark: SparkSession, source: str, table: str, file_bytes: int = 256 << 20) -> DataFrame:
+    """Rewrite the bronze folder ``source`` into fewer files per company, as the live version of ``table``.
+
+    A company gets as many files as its bytes need at ``file_bytes`` each, and fewer than it
+    had unless that was one.  Readers of ``table`` switch to the new version in one step;
+    the old folder stays for readers that are still in it.
     """
-    rows = read_bronze(spark, source)
-    if files_per_company == 1:
-        rows = rows.hint("rebalance", "company")
-    else:
-        rows = rows.repartition("company", (F.rand(7) * files_per_company).cast("int"))
-    rows.write.mode("errorifexists").partitionBy("company").parquet(target)
-    return read_bronze(spark, target)
+    rows = read_bronze_files(spark, source)
+    held = rows.groupBy("company", "_file").agg(F.max("_bytes").alias("_bytes")).groupBy("company").agg(
+        F.greatest(F.lit(1), F.least(F.count("*") - 1, F.ceil(F.sum("_bytes") / file_bytes))).alias("_n_files")
+    )
+    held = held.withColumnRenamed("company", "_of")
+    rows = rows.join(held, F.col("company").eqNullSafe(F.col("_of")))
+    rows = rows.repartition("company", F.pmod(F.xxhash64("_file", "_row"), F.col("_n_files")))
+    folder = files.new_folder(table, "rows")
+    rows.select(*BRONZE_COLS).write.partitionBy("company").parquet(folder)
+    files.set_live_folders(spark, table, [folder])
+    return read_current_bronze(spark, table)
+
+
+def read_bronze_files(spark: SparkSession, path: str) -> DataFrame:
+    """Bronze rows with the file that holds each, that file's size and the row's place in it."""
+    place = {"_file": "_metadata.file_path", "_bytes": "_metadata.file_size", "_row": "_metadata.row_index"}
+    rows = spark.read.schema(BRONZE).option("basePath", path).parquet(path)
+    return rows.select(*BRONZE_COLS, *[F.col(c).alias(name) for name, c in place.items()])

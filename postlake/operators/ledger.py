@@ -7,15 +7,20 @@ the original single-process publisher and is supported for import and export.
 
 from __future__ import annotations
 
+import uuid
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.schemas import SEEN_IDS
+from postlake.session import ship_package
+from postlake.sources import files
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet ledger (jobId, run_id); a missing folder is the empty ledger."""
-    if not path_exists(spark, path):
+    if not files.exists(spark, path):
         return spark.createDataFrame([], SEEN_IDS)
     return spark.read.schema(SEEN_IDS).option("basePath", path).parquet(path)
 
@@ -25,23 +30,15 @@ def write_run(ids: DataFrame, path: str, run_id: int) -> None:
     ids.select("jobId").distinct().write.mode("overwrite").parquet(f"{path.rstrip('/')}/run_id={run_id}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def import_seen_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Distinct ids of a JSON-array state file; a missing file gives no rows.
 
     Valid JSON allows no raw line break inside a string, so every string token
-    lies whole on one line.  The file is therefore read as text lines, which
-    Spark splits across tasks however large the file is, and each line's
-    string tokens are decoded with the JSON parser; brackets and commas
-    between them are skipped.
+    lies whole on one line, and each line's string tokens are decoded with the JSON
+    parser.  Spark splits the file between tasks at line breaks, which this module's export
+    writes after every id; a file of one long line is read by one task.
     """
-    if not path_exists(spark, path):
+    if not files.exists(spark, path):
         return spark.createDataFrame([], "jobId string")
     lines = spark.read.text(path)
     tokens = lines.select(F.explode(F.regexp_extract_all("value", F.lit(_JSON_STRING), 0)).alias("tok"))
@@ -54,45 +51,42 @@ _JSON_STRING = r'"(?:[^"\\]|\\.)*"'
 
 
 def export_seen_ledger(spark: SparkSession, seen: DataFrame, path: str) -> DataFrame:
-    """Write the distinct ids as one JSON array file at ``path``, replacing any earlier file.
-
-    Ids stream through one writer task one line each (``[`` before the first,
-    ``,`` before the others, ``]`` on a line of its own), so memory stays flat
-    however long the ledger is.  The file is written beside the target and
-    renamed over it, so readers never see a partial file.
-    """
+    """Write the distinct ids as one JSON array file at ``path``, in place of any earlier file; return them."""
     ids = seen.select("jobId").where(F.col("jobId").isNotNull()).distinct()
-    quoted = F.expr("substr(to_json(array(jobId)), 2, length(to_json(array(jobId))) - 2)")
-    rn = F.row_number().over(Window.orderBy("jobId"))
-    lines = ids.select(F.lit(0).alias("_k"), rn.alias("_rn"), quoted.alias("_q")).select(
-        "_k", "_rn", F.concat(F.when(F.col("_rn") == 1, F.lit("[")).otherwise(F.lit(",")), F.col("_q")).alias("value")
-    )
-    empty = ids.isEmpty()
-    footer = spark.createDataFrame([(1, 0, "[]" if empty else "]")], "_k int, _rn int, value string")
-    staging = f"{path}.writing"
-    (
-        lines.unionByName(footer)
-        .coalesce(1)
-        .sortWithinPartitions("_k", "_rn")
-        .select("value")
-        .write.mode("overwrite")
-        .text(staging)
-    )
-    _move_single_part(spark, staging, path)
+    write_json_array(ids, path)
     return ids
 
 
-def _move_single_part(spark: SparkSession, folder: str, target: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_dir = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = src_dir.getFileSystem(conf)
-    parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
-    dest = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dest):
-        fs.delete(dest, False)
-    fs.rename(parts[0], dest)
-    fs.delete(src_dir, True)
+def write_json_array(ids: DataFrame, path: str) -> None:
+    """Write every ``jobId`` into one JSON array file, in any order.
+
+    One file has one writer.  All other work is spread over the cluster; the ids, already
+    quoted, pass through the writing task in batches, unsorted, so its memory stays flat.
+    The file is written beside the target and renamed over it: readers never see a part of it.
+    """
+    spark = ids.sparkSession
+    ship_package(spark)
+    quoted = ids.select(F.expr("substr(to_json(array(jobId)), 2, length(to_json(array(jobId))) - 2)").alias("value"))
+    # The NULL row makes the writing task run when there are no ids.
+    rows = quoted.unionByName(spark.range(1).select(F.lit(None).cast("string").alias("value"))).repartition(1)
+    staging = f"{path}.{uuid.uuid4().hex}"
+    rows.mapInPandas(_array_lines, "value string").write.text(staging)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    part = next(s.getPath() for s in system.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    files.move_over(spark, part.toString(), path)
+    system.delete(folder, True)
+
+
+def _array_lines(batches):
+    """The text of a JSON array whose elements are the non-NULL values of all batches."""
+    opening = "["
+    for batch in batches:
+        quoted = batch["value"].dropna()
+        if len(quoted):
+            yield pd.DataFrame({"value": [opening + ",\n".join(quoted)]})
+            opening = ","
+    yield pd.DataFrame({"value": ["[]" if opening == "[" else "]"]})
 
 
 def merge_seen_ledger(seen: DataFrame, new_ids: DataFrame, run_id: int) -> DataFrame:
@@ -103,6 +97,17 @@ def merge_seen_ledger(seen: DataFrame, new_ids: DataFrame, run_id: int) -> DataF
     return both.groupBy("jobId").agg(F.min("run_id").alias("first_run"))
 
 
+def merge_run(seen: DataFrame, new_ids: DataFrame, path: str, run_id: int) -> DataFrame:
+    """Add a run's new ids to the ledger at ``path`` and return the merged ledger.
+
+    Only ids that no earlier run lists are written, as partition ``run_id``, which a replay replaces.
+    """
+    earlier = seen.where(F.col("run_id") < F.lit(run_id))
+    write_run(new_ids.join(earlier, "jobId", "left_anti"), path, run_id)
+    written = read_ledger(seen.sparkSession, path).where(F.col("run_id") == F.lit(run_id))
+    return merge_seen_ledger(earlier, written, run_id)
+
+
 def seen_ledger_audit(seen: DataFrame) -> DataFrame:
     """Per run: rows, distinct ids, ids first listed by it, ids an earlier run had listed, empty id."""
     first = seen.groupBy("jobId").agg(F.min("run_id").alias("_first_run"))

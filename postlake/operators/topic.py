@@ -9,6 +9,7 @@ from postlake.functions import fold
 from postlake.operators.wire import DEFAULT_TOPIC, KEEP_NULLS, decode_postings, of_topic
 from postlake.schemas import POSTING_FIELDS
 from postlake.session import saved
+from postlake.sources import files
 
 PAYLOAD_FIELDS = POSTING_FIELDS[1:]
 
@@ -79,24 +80,45 @@ def _with_time(envelopes: DataFrame, topic: str) -> DataFrame:
     return decode_postings(envelopes, topic, extra=("timestamp",))
 
 
+LATEST = ["jobId", "_last", "n_messages"]
+
+
+def _latest(envelopes: DataFrame, topic: str) -> DataFrame:
+    rows = _with_time(envelopes, topic).where(F.col("jobId").isNotNull())
+    last = F.struct("timestamp", "partition", "offset", *PAYLOAD_FIELDS)
+    return rows.groupBy("jobId").agg(F.max(last).alias("_last"), F.count(F.lit(1)).alias("n_messages"))
+
+
+def _postings(latest: DataFrame) -> DataFrame:
+    fields = [F.col("_last")[f].alias(f) for f in PAYLOAD_FIELDS]
+    return latest.select("jobId", *fields, F.col("_last.timestamp").alias("last_timestamp"), "n_messages")
+
+
 def latest_posting_per_job(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """One row per job id: its most recent message (timestamp, then partition, then offset) and message count."""
-    rows = _with_time(envelopes, topic).where(F.col("jobId").isNotNull())
-    return combine_latest(
-        rows.groupBy("jobId").agg(
-            F.max(F.struct("timestamp", "partition", "offset", *PAYLOAD_FIELDS)).alias("_last"),
-            F.count(F.lit(1)).alias("n_messages"),
-        )
-    )
+    return _postings(_latest(envelopes, topic))
 
 
-def combine_latest(partial: DataFrame) -> DataFrame:
-    return partial.select(
-        "jobId",
-        *[F.col("_last")[f].alias(f) for f in PAYLOAD_FIELDS],
-        F.col("_last.timestamp").alias("last_timestamp"),
-        "n_messages",
-    )
+def merge_latest_postings(envelopes: DataFrame, table: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Merge messages into the current table at ``table`` and return it: one row per job id, as above.
+
+    The table remembers the position of every message it has taken, so that messages may be
+    delivered again, in any order and in any batches.  Rows and positions go live in one step.
+    """
+    spark = envelopes.sparkSession
+    rows, *taken = files.live_folders(spark, table) or [None]
+    if taken:
+        envelopes = envelopes.join(spark.read.parquet(*taken), ["topic", "partition", "offset"], "left_anti")
+    positions = files.new_folder(table, "taken")
+    of_topic(envelopes, topic).select("topic", "partition", "offset").write.parquet(positions)
+    latest = _latest(envelopes, topic)
+    if rows:
+        both = spark.read.parquet(rows).unionByName(latest)
+        latest = both.groupBy("jobId").agg(F.max("_last").alias("_last"), F.sum("n_messages").alias("n_messages"))
+    merged = files.new_folder(table, "rows")
+    latest.select(*LATEST).write.parquet(merged)
+    files.set_live_folders(spark, table, [merged, *taken, positions])
+    return _postings(spark.read.parquet(merged))
 
 
 def posting_versions(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -90,11 +90,10 @@ def bad_reason(value: Column) -> Column:
     )
 
 
-def quarantine_bad_messages(envelopes: DataFrame, topic: str = DEFAULT_TOPIC, keep_value: bool = False) -> DataFrame:
-    """Messages that are not a usable posting object, each with its first failing reason."""
+def quarantine_bad_messages(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Messages that are not a usable posting object, verbatim, each with its first failing reason."""
     env = of_topic(envelopes, topic).withColumn("reason", bad_reason(F.col("value")))
-    cols = ["topic", "partition", "offset"] + (["value"] if keep_value else []) + ["reason"]
-    return env.where(F.col("reason").isNotNull()).select(*cols)
+    return env.where(F.col("reason").isNotNull())
 
 
 def decode_feed_messages(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators import archive, bronze, cards, detail, feeds, ledger, reports, search, similarity, topic, wire
 from postlake.plans import publish
-from postlake.session import new_work_dir
+from postlake.session import new_work_dir, saved
 from postlake.sources import tables as T
 from postlake.streaming import alerts, first_seen
 from postlake.streaming import topic as topic_streams
@@ -52,7 +52,10 @@ def crawl_stats(spark, folder):
 
 
 def page_audit(spark, folder):
-    return reports.page_audit(T.crawls(spark, folder), T.search_pages(spark, folder))
+    """Pages that aren't used are also listed in a quarantine table."""
+    audit = saved(reports.page_audit(T.crawls(spark, folder), T.search_pages(spark, folder)), "page-audit")
+    saved(audit.where("state != 'kept'"), "page-quarantine")
+    return audit
 
 
 def fetch_status_summary(spark, folder):
@@ -192,7 +195,9 @@ def decode_postings(spark, folder):
 
 
 def quarantine_bad_messages(spark, folder):
-    return wire.quarantine_bad_messages(T.envelopes(spark, folder))
+    """The bad messages are kept whole in a side table, from which they can be replayed."""
+    bad = saved(wire.quarantine_bad_messages(T.envelopes(spark, folder)), "quarantine")
+    return bad.select("topic", "partition", "offset", "reason")
 
 
 def decode_feed_messages(spark, folder):
@@ -215,8 +220,9 @@ def posting_versions(spark, folder):
     return topic.posting_versions(T.envelopes(spark, folder))
 
 
-def latest_posting_per_job(spark, folder):
-    return topic.latest_posting_per_job(T.envelopes(spark, folder))
+def latest_posting_per_job(spark, folder, table=None):
+    """Merge the landed messages into the current table ``table`` (a new one by default) and return it."""
+    return topic.merge_latest_postings(T.envelopes(spark, folder), table or new_work_dir(spark, "current-postings"))
 
 
 def company_name_variants(spark, folder):
@@ -240,7 +246,7 @@ def near_duplicate_postings(spark, folder):
 
 
 def repost_clusters(spark, folder):
-    return similarity.repost_clusters(spark, topic.latest_posting_per_job(T.envelopes(spark, folder)))
+    return similarity.repost_clusters(topic.latest_posting_per_job(T.envelopes(spark, folder)))
 
 
 def search_postings(spark, folder):
@@ -271,11 +277,10 @@ def company_posting_totals(spark, folder):
 
 
 def compact_bronze(spark, folder):
-    source = new_work_dir(spark, "bronze")
-    bronze.write_bronze(
-        bronze.to_bronze_rows(T.envelopes(spark, folder), bronze.clock_now()).repartition(16), source
-    )
-    return bronze.compact_bronze(spark, source, f"{source}-compacted")
+    """Load the topic as a stream, whose tasks each leave a file per company, then compact the table."""
+    work = new_work_dir(spark, "bronze")
+    topic_streams.start_bronze_ingest(_topic_stream(spark, folder), f"{work}/streamed", f"{work}/_checkpoint")
+    return bronze.compact_bronze(spark, f"{work}/streamed", f"{work}/table")
 
 
 def archive_topic_messages(spark, folder):
@@ -343,7 +348,7 @@ def merge_seen_ledger(spark, folder):
     seen = T.seen_ids(spark, folder)
     postings = _postings(spark, folder)
     run_id = publish.next_run_id(seen)
-    return ledger.merge_seen_ledger(seen, postings.select("jobId"), run_id)
+    return ledger.merge_run(seen, postings.select("jobId"), f"{new_work_dir(spark, 'ledger')}/ids", run_id)
 
 
 def hourly_incremental_run(spark, folder, work=None):

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from postlake.functions.text import utf8_text
 from postlake.operators import cards, detail, ledger, wire
 from postlake.schemas import ENVELOPE
+from postlake.sources import files
 
 
 def new_postings(search_pages: DataFrame, api: DataFrame, pages: DataFrame, seen: DataFrame) -> DataFrame:
@@ -158,7 +159,7 @@ def hourly_runs(
     from postlake.streaming import topic as topic_stream
 
     topic_path, ledger_path, taken_path = f"{work}/topic", f"{work}/ledger", f"{work}/taken_crawls"
-    if ledger.path_exists(spark, taken_path):
+    if files.exists(spark, taken_path):
         taken = spark.read.schema("crawl_id long").parquet(f"{taken_path}/*")
         search_pages = search_pages.join(taken, "crawl_id", "left_anti")
     # The ranges are fixed before the first run records what it took.

@@ -10,6 +10,8 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.sources.files import write_file
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -86,9 +88,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     archive = f"{new_work_dir(spark, 'pycode')}/postlake.zip"
-    path = spark._jvm.org.apache.hadoop.fs.Path(archive)
-    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
-    out.write(packed.getvalue())
-    out.close()
+    write_file(spark, archive, packed.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)

@@ -25,12 +25,13 @@ from postlake.operators import cards, detail, feeds, ledger, wire
 from postlake.plans.publish import write_topic
 from postlake.functions.text import utf8_text
 from postlake.schemas import FEEDS, SEARCH_PAGES
+from postlake.sources import files
 
 
 def _earlier(spark: SparkSession, path: str, ddl: str, batch_id: int) -> DataFrame:
     """Rows of folders written by batches before ``batch_id`` (partition-pruned)."""
     full = f"{ddl}, batch_id long"
-    if not ledger.path_exists(spark, path):
+    if not files.exists(spark, path):
         return spark.createDataFrame([], full)
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
     return rows.where(F.col("batch_id") < F.lit(batch_id))
@@ -146,7 +147,7 @@ def start_publisher(stream: DataFrame, work: str, checkpoint: str, api, detail_p
 def read_published(spark: SparkSession, work: str) -> DataFrame:
     """(jobId, payload) of every message the continuous publisher sent."""
     path = f"{work}/topic"
-    if not ledger.path_exists(spark, path):
+    if not files.exists(spark, path):
         return spark.createDataFrame([], "jobId string, payload string")
     sent = spark.read.option("basePath", path).parquet(path)
     text = utf8_text(F.col("value"))
