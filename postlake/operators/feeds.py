@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake import schemas
 from postlake.functions import rss
-from postlake.operators.cards import first_of, kept_pages
+from postlake.operators.cards import kept_pages
 from postlake.operators.wire import KEEP_NULLS
 from postlake.schemas import FEED_RECORD_FIELDS
 from postlake.session import ship_package
@@ -50,17 +50,21 @@ def feed_payload() -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in FEED_RECORD_FIELDS]), KEEP_NULLS)
 
 
-def first_feed_items(items: DataFrame) -> DataFrame:
-    """First item per non-NULL link in poll order (fetched_at, poll_id, item_pos)."""
-    linked = items.where(F.col("link").isNotNull())
-    order = ["_fetched_ts", "poll_id", "item_pos"]
-    return first_of(linked, "link", order, ["link", *order, "title", "company", "published", "fetched_at"])
+def first_item() -> Column:
+    """Aggregate: the first item of a group in poll order (fetched_at, poll_id, item_pos)."""
+    return F.min(F.struct("_fetched_ts", "poll_id", "item_pos", "title", "company", "published", "fetched_at")).alias("_first")
+
+
+def postings_of(links: DataFrame) -> DataFrame:
+    """One feed posting per link, from its first item, with its message payload."""
+    postings = links.select("link", *[F.col("_first")[c].alias(c) for c in ("title", "company", "published", "fetched_at")])
+    return postings.withColumn("payload", feed_payload())
 
 
 def publish_feed_postings(feeds: DataFrame) -> DataFrame:
-    """One feed posting per distinct link, from its first item, with its message payload."""
-    firsts = first_feed_items(extract_feed_items(feeds))
-    return firsts.select("link", "title", "company", "published", "fetched_at", feed_payload().alias("payload"))
+    """One feed posting per distinct link of all polls."""
+    items = extract_feed_items(feeds).where(F.col("link").isNotNull())
+    return postings_of(items.groupBy("link").agg(first_item()))
 
 
 def feed_item_lifetimes(feeds: DataFrame) -> DataFrame:

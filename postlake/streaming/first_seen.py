@@ -1,11 +1,11 @@
 """Streaming first-sighting jobs: card ids, published postings and feed links, each emitted once.
 
-Landed search pages (or RSS polls) arrive as a stream.  Each micro-batch runs
-as a ``foreachBatch`` batch job with three folders below the job's work folder:
+Feed links are kept in the state store.  Cards depend on the other pages of their crawl:
+landed search pages arrive as a stream, and each micro-batch runs as a ``foreachBatch`` batch job with three folders below the job's work folder:
 
 * ``pages/batch_id=<n>``: the distinct pages the batch brought, parsed once;
   together they are the per-crawl state that decides which pages are kept;
-* ``emitted/batch_id=<n>``: the ids (or links) the batch emitted, with their
+* ``emitted/batch_id=<n>``: the ids the batch emitted, with their
   rows; together they are the first-seen state, which never expires;
 * the job's output (topic messages and ledger for the publisher).
 
@@ -26,6 +26,7 @@ from postlake.plans.publish import write_topic
 from postlake.functions.text import utf8_text
 from postlake.schemas import FEEDS, SEARCH_PAGES
 from postlake.sources import files
+from postlake.streaming.changelog import write_changelog
 
 
 def _earlier(spark: SparkSession, path: str, ddl: str, batch_id: int) -> DataFrame:
@@ -71,7 +72,10 @@ def _new_first_cards(spark: SparkSession, batch: DataFrame, work: str, batch_id:
     ).parquet(_batch_dir(pages_dir, batch_id))
     mine = spark.read.schema(PAGE_STATE).parquet(_batch_dir(pages_dir, batch_id))
     touched = mine.select("crawl_id").distinct()
-    before = _earlier(spark, pages_dir, PAGE_STATE, batch_id).drop("batch_id").join(touched, "crawl_id", "left_semi")
+    # Crawls land about in id order: the range lets the reader skip the files of older ones.
+    lo, hi = mine.agg(F.min("crawl_id"), F.max("crawl_id")).first()
+    before = _earlier(spark, pages_dir, PAGE_STATE, batch_id).drop("batch_id").where(F.col("crawl_id").between(lo, hi))
+    before = before.join(touched, "crawl_id", "left_semi")
     # A page landed in two batches is one page.
     pages = mine.unionByName(before).dropDuplicates(["crawl_id", "page_no"])
     kept = cards.mark_kept(pages).where("kept")
@@ -169,21 +173,22 @@ def feeds_stream(spark: SparkSession, source: str, glob: str | None = None, max_
     return reader.parquet(source)
 
 
-def feed_batch(work: str):
-    """``foreachBatch`` function: first item per link among the batch's polls, links emitted before removed."""
+def new_feed_postings(stream: DataFrame) -> DataFrame:
+    """The first item of each link, put out only by the micro-batch that first brings the link.
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = feeds.publish_feed_postings(batch.dropDuplicates(["poll_id"]))
-        sent = _earlier(spark, f"{work}/emitted", "link string", batch_id).select("link")
-        fresh = firsts.join(sent, "link", "left_anti")
-        fresh.write.mode("overwrite").parquet(_batch_dir(f"{work}/emitted", batch_id))
-
-    return run
+    The state store keeps one row per link and never drops it, so a batch costs what it
+    brings, however many links came before.
+    """
+    items = feeds.extract_feed_items(stream).where(F.col("link").isNotNull())
+    # All rows of a micro-batch have one time: a link is new when it has been seen at one time only.
+    items = items.withColumn("_now", F.current_timestamp())
+    links = items.groupBy("link").agg(feeds.first_item(), F.min("_now").alias("_since"), F.max("_now").alias("_latest"))
+    return feeds.postings_of(links.where("_since = _latest"))
 
 
 def start_feed_first_seen(stream: DataFrame, work: str, checkpoint: str, once: bool = True):
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(feed_batch(work))
+    writer = new_feed_postings(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(write_changelog(f"{work}/emitted"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if once:
