@@ -183,14 +183,14 @@ def numbered(level: Shards, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.r_[find_words(level, END)[0], number[:-1]], number, count
 
 
-def score_texts(docs: DataFrame, training: DataFrame, discount: float = 0.75, least: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, discount: float = 0.75) -> DataFrame:
     """Scores of all ``docs`` by a model of the ``training`` documents, which may be among them.
 
     Per document: doc_id, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (by word counts alone) and score, both log10 probabilities of
     the whole text.  A word's probability after its context is its discounted share there;
-    what the discounts, and followers seen fewer than ``least`` times, leave over is spread
-    by the base probabilities.  Null and empty texts are their end alone; without training
+    what the discounts leave over is spread by the base probabilities.  All pairs of words
+    count, those seen once too.  Null and empty texts are their end alone; without training
     documents every word is unknown; repeated rows are scored once each.  Tasks map files
     from the shared folder, so it must be mounted as a file system.
     """
@@ -221,17 +221,13 @@ def score_texts(docs: DataFrame, training: DataFrame, discount: float = 0.75, le
     def followers(keys: np.ndarray, counts: np.ndarray) -> tuple[int, dict[str, np.ndarray]]:
         context = keys >> 32
         first, own = context[0], np.arange(context[0], context[-1] + 1)
-        totals, level = np.ones(len(own), np.int64), Shards(folder, first_level)
-        for _, name, start in first_level:
-            if start <= own[-1] and start + len(level.arrays(name)["counts"]) > first:
-                part = level.arrays(name)["counts"][max(first - start, 0) : own[-1] + 1 - start]
-                totals[max(start - first, 0) :][: len(part)] = part
+        totals = np.bincount(context - first, counts)
         steps = step_of((counts - discount) / totals[context - first])
         left = 1 - np.bincount(context - first, share_of(steps), len(own))
         low, bits, ones = EliasFano.encode(np.searchsorted(context, np.r_[own, own[-1] + 1]))
         return first, {"followers": (keys & (2**32 - 1)).astype(np.uint32), "steps": steps, "left": left.astype(np.float32), "low": low, "bits": bits, "ones": ones}
 
-    pairs = training.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    pairs = training.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     second_level = write_level(pairs, "shiftright(key, 32)", followers, folder)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
