@@ -1,25 +1,25 @@
-"""A bigram language model in memory-mapped levels, and the scores it gives to documents.
+"""A trigram language model in memory-mapped levels, and the scores it gives to documents.
 
 The first level holds the words, sorted by hash, with their counts; a word's place is its
 number.  The second holds, word by word, the numbers of the words that follow it, with
-their probabilities in 256 steps.  Elias-Fano coded pointers say where each word's
-followers start, so a follower is found by a successor search among those of its context.
-Both levels are cut into shards that tasks write and map from the shared folder, so no
-process ever holds the model.
+their probabilities in 256 steps; a pair's place is its number.  The third holds in the
+same way, pair by pair, the words that follow it.  Elias-Fano coded pointers say where each
+context's followers start, so a follower is found by a successor search among those of its
+context.  All levels are cut into shards that tasks write and map from the shared folder,
+so no process ever holds the model.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.common import saved
 from postlake.llm.rolling import word_hashes
 from postlake.session import new_work_dir, ship_package
 
@@ -27,8 +27,11 @@ from postlake.session import new_work_dir, ship_package
 END = np.array([0x5EED], np.int64)
 #: Bytes of text that a task looks at together.
 CHUNK = 6_000_000
+#: Counts that a task gathers before it sums them by key.
+WAITING = 2_000_000
 LOWEST = -12.0  # log10 of the smallest probability step
 STEPS = 255
+SHARES = 10.0 ** (LOWEST * (1 - np.arange(STEPS + 1) / STEPS))
 
 
 class EliasFano:
@@ -76,7 +79,7 @@ class Shards:
     def arrays(self, name: str) -> dict[str, np.ndarray]:
         if name not in self.open:
             path = os.path.join(self.folder, name)
-            self.open[name] = {file[:-4]: np.load(os.path.join(path, file), mmap_mode="r") for file in os.listdir(path)}
+            self.open[name] = {file[:-4]: np.asarray(np.load(os.path.join(path, file), mmap_mode="r")) for file in os.listdir(path)}
         return self.open[name]
 
     def parts(self, keys: np.ndarray) -> Iterator[tuple[slice, dict[str, np.ndarray], int, int]]:
@@ -97,15 +100,17 @@ def find_words(level: Shards, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return number, count
 
 
-def find_followers(level: Shards, context: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For contexts and words, sorted by both: the words' discounted shares, and what their contexts leave over."""
-    share, left = np.zeros(len(context)), np.ones(len(context))
-    for part, arrays, first, _ in level.parts(context):
+def find_followers(level: Shards, context: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For contexts and words, sorted by both: numbers of the entries (-1 if unknown), the words' discounted shares, and what their contexts leave over."""
+    entry, share, left = np.full(len(context), -1), np.zeros(len(context)), np.ones(len(context))
+    for part, arrays, first, start in level.parts(context):
         at = np.arange(part.start, part.stop)[context[part] - first < len(arrays["left"])]
         own, word = context[at] - first, number[at]
         left[at] = arrays["left"][own]
         pointers, followers = EliasFano(*(arrays[key] for key in ("low", "bits", "ones"))), arrays["followers"]
-        low, high = pointers[own], pointers[own + 1]
+        new = np.r_[True, own[1:] != own[:-1]][: len(own)]  # each context's pointers are read once
+        which = np.cumsum(new) - 1
+        low, high = pointers[own[new]][which], pointers[own[new] + 1][which]
         ends, todo = high.copy(), np.flatnonzero(low < high)
         while len(todo):  # successor search among each context's followers
             middle = (low[todo] + high[todo]) // 2
@@ -114,13 +119,13 @@ def find_followers(level: Shards, context: np.ndarray, number: np.ndarray) -> tu
             todo = todo[low[todo] < high[todo]]
         inside = np.flatnonzero(low < ends)
         hit = inside[followers[low[inside]] == word[inside]]
-        share[at[hit]] = share_of(arrays["steps"][low[hit]])
-    return share, left
+        entry[at[hit]], share[at[hit]] = low[hit] + start, share_of(arrays["steps"][low[hit]])
+    return entry, share, left
 
 
 def share_of(step: np.ndarray) -> np.ndarray:
     """The probability that a step stands for."""
-    return 10.0 ** (LOWEST * (1 - step / STEPS))
+    return SHARES[step]
 
 
 def step_of(share: np.ndarray) -> np.ndarray:
@@ -137,23 +142,63 @@ def write_shard(folder: str, arrays: dict[str, np.ndarray]) -> str:
     return name
 
 
-def write_level(rows: DataFrame, by: str, build, folder: str) -> list[tuple[int, str, int]]:
-    """Sort (key, n) over all tasks by key, let each write its shard, and list the shards in order."""
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers with all their first bytes first, then all second ones: the empty bytes stand together and compress well."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, with the sums of their counts."""
+    key, n = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    return key[starts], np.add.reduceat(n[order], starts)
+
+
+def write_level(texts: DataFrame, keys_of, bounds: list[int], build, folder: str) -> tuple[list[tuple[int, str, int]], int, int]:
+    """Count the keys of all texts, and write a shard for each range of keys.
+
+    ``keys_of`` gives the keys of texts chunk by chunk; ``bounds`` are the first keys of the
+    ranges.  Each chunk's counts travel as one row for each range, so that no row is moved
+    for a single key.  Returns the shards in order, and the numbers of distinct and of all keys.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in keys_of(batches):
+            keys, counts = np.unique(found, return_counts=True)
+            cuts = np.r_[np.searchsorted(keys, np.array(bounds, np.int64)), len(keys)]
+            rows = [(i, packed(np.diff(keys[a:b], prepend=0)), packed(counts[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["part", "steps", "counts"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches if batch.num_rows]
-        if parts:
-            keys, counts = (np.concatenate(column) for column in zip(*parts))
-            first, arrays = build(keys, counts)
-            yield pa.RecordBatch.from_pylist([{"first": int(first), "name": write_shard(folder, arrays), "entries": len(keys)}])
-
-    ranges = rows.repartitionByRange(F.expr(by)).sortWithinPartitions("key").select("key", "n")
-    shards, start = [], 0
+        keys, counts, waiting, merged = [], [], 0, 0
+        for batch in batches:
+            for steps, n in zip(batch.column(0), batch.column(1)):
+                keys.append(np.cumsum(unpacked(steps)))
+                counts.append(unpacked(n))
+                waiting += len(keys[-1])
+                if waiting > max(merged, WAITING):  # memory stays within a few times the distinct keys
+                    keys, counts = ([column] for column in summed(keys, counts))
+                    waiting, merged = 0, len(keys[0])
+        if keys:
+            key, n = summed(keys, counts)
+            first, arrays = build(key, n)
+            yield pa.RecordBatch.from_pylist([{"first": int(first), "name": write_shard(folder, arrays), "entries": len(key), "total": int(n.sum())}])
+
+    ranges = texts.mapInArrow(count, "part long, steps binary, counts binary").selectExpr("cast(part as int) part", "steps", "counts")
+    ranges = ranges.repartitionById(len(bounds), F.col("part")).select("steps", "counts")
+    shards, start, everything = [], 0, 0
     # One small row for each shard; rows of tasks that were lost or run twice aren't among them.
-    for first, name, entries in sorted(map(tuple, ranges.mapInArrow(write, "first long, name string, entries long").collect())):
+    for first, name, entries, total in sorted(map(tuple, ranges.mapInArrow(write, "first long, name string, entries long, total long").collect())):
         shards.append((first, name, start))
-        start += entries
-    return shards
+        start, everything = start + entries, everything + total
+    return shards, start, everything
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
@@ -183,14 +228,31 @@ def numbered(level: Shards, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.r_[find_words(level, END)[0], number[:-1]], number, count
 
 
+def followed(levels: list[Shards], word_bits: int, context: np.ndarray, number: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The tokens' contexts (-1 if unknown), shares and what the contexts leave over, level by level.
+
+    A token's context in the next level is the entry of the token before it; the first
+    word of a text has none there.
+    """
+    for level in levels:
+        order = np.argsort((context << word_bits) | (number & ((1 << word_bits) - 1)))
+        order = order[np.searchsorted(context[order], 0) :]  # unknown contexts leave everything to the shorter ones
+        entry, share, left = np.full(len(number), -1), np.zeros(len(number)), np.ones(len(number))
+        entry[order], share[order], left[order] = find_followers(level, context[order], number[order])
+        context = np.r_[-1, entry[:-1]]
+        context[starts] = -1
+        yield context, share, left
+
+
 def score_texts(docs: DataFrame, training: DataFrame, discount: float = 0.75) -> DataFrame:
     """Scores of all ``docs`` by a model of the ``training`` documents, which may be among them.
 
     Per document: doc_id, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (by word counts alone) and score, both log10 probabilities of
-    the whole text.  A word's probability after its context is its discounted share there;
-    what the discounts leave over is spread by the base probabilities.  All pairs of words
-    count, those seen once too.  Null and empty texts are their end alone; without training
+    the whole text.  A word's probability after the two words before it is its discounted share
+    there; what the discounts leave over is spread by the probabilities after one word, and
+    what is left over there by the base probabilities.  All sequences count, those seen once
+    too.  Null and empty texts are their end alone; without training
     documents every word is unknown; repeated rows are scored once each.  Tasks map files
     from the shared folder, so it must be mounted as a file system.
     """
@@ -201,45 +263,51 @@ def score_texts(docs: DataFrame, training: DataFrame, discount: float = 0.75) ->
     folder = "/" + folder.removeprefix("file:").lstrip("/")
     docs, training = (df.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text") for df in (docs, training))
 
-    def counted(keys: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in np.unique(keys, return_counts=True)], ["key", "n"])
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def all_words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, tokens, _ in chunks(batches):
-            yield counted(tokens)
+            yield tokens
 
-    words = saved(training.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    first_level = write_level(words, "key", lambda keys, counts: (keys[0], {"words": keys, "counts": counts}), folder)
+    hashes = [(i << 64) // parts - (1 << 63) for i in range(parts)]
+    first_level, n_words, n_tokens = write_level(training, all_words, hashes, lambda keys, counts: (keys[0], {"words": keys, "counts": counts}), folder)
+    word_bits = max(n_words.bit_length(), 1)  # of a word's number; the rest of a key is its context's
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = Shards(folder, first_level)
-        for _, tokens, _ in chunks(batches):
-            context, number, _ = numbered(level, tokens)
-            yield counted((context << 32) | number)
+    def sequences(shards: list[list]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
+        def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            words, *levels = (Shards(folder, level) for level in shards)
+            for _, tokens, starts in chunks(batches):
+                context, number, _ = numbered(words, tokens)
+                for longer, _, _ in followed(levels, word_bits, context, number, starts):
+                    context = longer
+                yield ((context << word_bits) | number)[context >= 0]
+
+        return keys_of
 
     def followers(keys: np.ndarray, counts: np.ndarray) -> tuple[int, dict[str, np.ndarray]]:
-        context = keys >> 32
+        context = keys >> word_bits
         first, own = context[0], np.arange(context[0], context[-1] + 1)
         totals = np.bincount(context - first, counts)
         steps = step_of((counts - discount) / totals[context - first])
         left = 1 - np.bincount(context - first, share_of(steps), len(own))
         low, bits, ones = EliasFano.encode(np.searchsorted(context, np.r_[own, own[-1] + 1]))
-        return first, {"followers": (keys & (2**32 - 1)).astype(np.uint32), "steps": steps, "left": left.astype(np.float32), "low": low, "bits": bits, "ones": ones}
+        return first, {"followers": (keys & ((1 << word_bits) - 1)).astype(np.uint32), "steps": steps, "left": left.astype(np.float32), "low": low, "bits": bits, "ones": ones}
 
-    pairs = training.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    second_level = write_level(pairs, "shiftright(key, 32)", followers, folder)
+    levels, contexts = [first_level], n_words
+    for _ in ("pairs", "triples"):
+        bounds = [i * contexts // parts << word_bits for i in range(parts)]
+        level, contexts, _ = write_level(training, sequences(list(levels)), bounds, followers, folder)
+        levels.append(level)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level, follow = Shards(folder, first_level), Shards(folder, second_level)
+        words, *longer = (Shards(folder, level) for level in levels)
         for ids, tokens, starts in chunks(batches):
-            context, number, count = numbered(level, tokens)
+            context, number, count = numbered(words, tokens)
             base = (count + 0.1) / (n_tokens + 0.1 * (n_words + 1))
-            order = np.argsort((context << 32) | (number & (2**32 - 1)), kind="stable")
-            order = order[np.searchsorted(context[order], 0) :]  # unknown contexts leave everything to the base
-            share, left = np.zeros(len(tokens)), np.ones(len(tokens))
-            share[order], left[order] = find_followers(follow, context[order], number[order])
-            sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), np.log10(base), np.log10(share + left * base))]
+            chance = base
+            for _, share, left in followed(longer, word_bits, context, number, starts):
+                chance = share + left * chance
+            sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), np.log10(base), np.log10(chance))]
             lengths = np.diff(np.r_[starts, len(tokens)])
             columns = [pa.array(ids, pa.int64()), *map(pa.array, (lengths, sums[0], np.full(len(ids), n_tokens), *sums[1:]))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])

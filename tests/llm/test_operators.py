@@ -209,13 +209,24 @@ def test_language_model_counts_pairs_seen_once(spark):
     train = spark.createDataFrame([(0, "a b a c"), (1, "d")], "doc_id long, text string")
     asked = spark.createDataFrame([(0, "d"), (1, "c d")], "doc_id long, text string")
     got = {r.doc_id: r for r in language_model.score_texts(asked, train).collect()}
-    # "d" opens one of two texts and ends it, each seen once: 0.25 of 2 and of 1, and the rest by word counts.
+    # "d" opens one of two texts and ends it, each seen once: 0.25 of 2 and of 1, and the rest by shorter contexts.
     base = {"d": 1.1 / 7.6, "end": 2.1 / 7.6}
-    want = math.log10(0.125 + 0.75 * base["d"]) + math.log10(0.25 + 0.75 * base["end"])
+    want = math.log10(0.125 + 0.75 * base["d"]) + math.log10(0.25 + 0.75 * (0.25 + 0.75 * base["end"]))
     assert got[0].score == pytest.approx(want, abs=0.05)
     assert got[0].score > got[0].base_score + 0.2
 
 
+def test_language_model_knows_contexts_of_two_words(spark):
+    train = spark.createDataFrame([(0, "a x b"), (1, "c x d")] * 20, "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "a x b"), (1, "a x d"), (2, "c x d"), (3, "c x b"), (4, "x b"), (5, "new x b")], "doc_id long, text string")
+    # After "x" alone, "b" and "d" are alike; the word before it decides.
+    got = {r.doc_id: r.score for r in language_model.score_texts(asked, train).collect()}
+    assert got[0] > got[1] + 1 and got[2] > got[3] + 1
+    for i, text in enumerate(["a x b", "a x d", "c x d", "c x b", "x b", "new x b"]):
+        alone = language_model.score_texts(asked.where(F.col("doc_id") == i), train).first().score
+        assert alone == pytest.approx(got[i]), text  # whatever text comes before
+
+
 def test_pointers_round_trip():
     values = np.sort(np.random.default_rng(2).integers(0, 100_000, 5000))
     assert (language_model.EliasFano(*language_model.EliasFano.encode(values))[np.arange(5000)] == values).all()
