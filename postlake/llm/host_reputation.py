@@ -28,11 +28,15 @@ def levels(host: Column) -> tuple[Column, Column]:
     return F.coalesce(domain, F.substring_index(name, ".", -2)), suffix
 
 
-def reputations(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
-    """Per host of labelled outcomes (host, good 0 or 1): bounds of its rate of good pages.
+def reputations(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, DataFrame, DataFrame, float]:
+    """Bounds of the rates of good pages by labelled outcomes (host, good 0 or 1).
+
+    Returns tables of hosts, of registered domains and of suffixes, each with its rate,
+    lower and upper bound, and the upper bound for all pages, which holds elsewhere.
 
     Each level is shrunk to the one above: hosts to their registered domain, domains to
-    their suffix, suffixes to all pages.  The weight of a prior is fitted to how far the
+    their suffix, suffixes to all pages.  Without outcomes there is no evidence against a
+    page, and the bound for all pages is 1.  The weight of a prior is fitted to how far the
     hosts' rates spread beyond chance (moments of the beta-binomial).  The bounds lie
     ``z`` standard deviations about the posterior mean.
     """
@@ -51,19 +55,22 @@ def reputations(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     between = (spread - (m - 1) * within) / max(n - squares / n, 1e-9) if n and m > 1 else 0
     weight = min(max(within / between - 1, 2.0), 1000.0) if between > 0 else 1000.0
 
-    def shrunk(level: str, prior: Column) -> Column:
-        return (F.col(f"{level}_k") + weight * prior) / (F.col(f"{level}_n") + weight)
-
-    suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("suffix_n"), F.sum("k").alias("suffix_k"))
-    suffixes = suffixes.select("suffix", shrunk("suffix", F.lit(mean)).alias("suffix_rate"))
-    domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("domain_n"), F.sum("k").alias("domain_k"))
-    domains = domains.join(suffixes, "suffix").select("domain", shrunk("domain", F.col("suffix_rate")).alias("domain_rate"))
-    a = F.col("k") + weight * F.col("domain_rate")
-    b = F.col("n") - F.col("k") + weight * (1 - F.col("domain_rate"))
-    deviation = F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))
-    return hosts.join(domains, "domain").select(
-        "host", (a / (a + b)).alias("rate"), (a / (a + b) - z * deviation).alias("lower"), (a / (a + b) + z * deviation).alias("upper")
-    )
+    def bounds(level: DataFrame, name: str, prior: Column) -> DataFrame:
+        a, b = F.col("k") + weight * prior, F.col("n") - F.col("k") + weight * (1 - prior)
+        rate, deviation = a / (a + b), F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))
+        return level.select(name, rate.alias("rate"), (rate - z * deviation).alias("lower"), (rate + z * deviation).alias("upper"))
+
+    def totals(*names: str) -> DataFrame:
+        return hosts.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+
+    def above(level: DataFrame, name: str) -> DataFrame:
+        return level.select(name, F.col("rate").alias("prior"))
+
+    suffixes = bounds(totals("suffix"), "suffix", F.lit(mean))
+    domains = bounds(totals("domain", "suffix").join(above(suffixes, "suffix"), "suffix"), "domain", F.col("prior"))
+    by_host = bounds(hosts.join(above(domains, "domain"), "domain"), "host", F.col("prior"))
+    everywhere = mean + z * (within / (n + 3)) ** 0.5 if n else 1.0
+    return by_host, domains, suffixes, everywhere
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]], least_rate: float = 0.5) -> DataFrame:
@@ -72,7 +79,9 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]
     ``rules`` are pairs of a verdict and a host with a path, such as ``("block", "net/")``.
     A rule fits its host and all subdomains if the page's path starts with the rule's; the
     longest wins.  Elsewhere a page is blocked if even the upper bound of its host's
-    reputation is below ``least_rate``; hosts without labelled pages are allowed.
+    reputation is below ``least_rate``.  A host without labelled pages has the reputation of
+    its registered domain, else of its suffix, else of all pages; a page without a host has
+    none and is allowed.
     """
     host, path = address(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -81,8 +90,14 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]
         name, slash, rest = text.partition("/")
         fits = ((F.col("host") == name) | F.col("host").endswith("." + name)) & F.col("path").startswith(slash + rest)
         rule, said = F.when(fits, F.lit(text)).otherwise(rule), F.when(fits, F.lit(verdict)).otherwise(said)
-    known = reputations(outcomes).select("host", F.col("upper").alias("reputation_bound"))
+    domain, suffix = levels(F.col("host"))
+    pages = pages.withColumns({"domain": domain, "suffix": suffix})
+    *known, everywhere = reputations(outcomes)
+    for name, level in zip(("host", "domain", "suffix"), known):
+        pages = pages.join(level.select(name, F.col("upper").alias(f"{name}_bound")), name, "left")
+    bound = F.coalesce("host_bound", "domain_bound", "suffix_bound", F.lit(everywhere))
+    pages = pages.withColumn("reputation_bound", F.when(F.col("host") != "", bound))
     by_host = F.when(F.col("reputation_bound") < least_rate, "block").otherwise("allow")
-    return pages.join(known, "host", "left").select(
+    return pages.select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(said, by_host).alias("verdict"), "reputation_bound"
     )

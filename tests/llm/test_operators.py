@@ -172,6 +172,15 @@ def test_url_rules_and_reputation(spark):
     assert host_reputation.judge(pages, outcomes.where("false"), rules).count() == len(urls)
 
 
+def test_hosts_without_outcomes_have_the_reputation_above_them(spark):
+    urls = ["http://new.bad.org/1", "http://new.good.org/1", "http://other.zip/1", "http://fresh.worse/1", "http://a.bad.org/1", "none"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = [("a.bad.org", 0)] * 2000 + [("b.good.org", 1)] * 6000 + [("x.worse", 0)] * 3000
+    got = host_reputation.judge(pages, spark.createDataFrame(rows, "host string, good int"), []).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "allow", "allow", "block", "block", "allow"]
+    assert got[2].reputation_bound == pytest.approx(6 / 11, abs=0.01) and got[5].reputation_bound is None
+
+
 def test_classifiers_on_held_out_rows(spark, empty):
     # Made-up prose; debris repeats marks, and "zorkish" stands for an insult.
     rows, labels = [], []
