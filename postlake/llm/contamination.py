@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = r"[\p{L}\p{N}]+"
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+
+
+def words(text: str) -> Column:
+    """The lower-cased words of a text without marks; each letter counts as a word in scripts without spaces."""
+    spaced = F.when(F.col(text).rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.col(text))
+    return F.regexp_extract_all(F.lower(spaced), F.lit(WORDS), F.lit(0))
 
 
 def with_shingles(rows: DataFrame, size: int) -> DataFrame:
@@ -17,7 +27,7 @@ def with_shingles(rows: DataFrame, size: int) -> DataFrame:
     """
     rest = lambda column, skip: F.slice(column, skip + 1, 1 << 30)
     joined = lambda runs, more: F.zip_with(runs, more, lambda a, b: F.xxhash64(a, b))
-    rows = rows.withColumn("_words", F.regexp_extract_all(F.lower("text"), F.lit(WORDS), F.lit(0))).drop("text")
+    rows = rows.withColumn("_words", words("text")).drop("text")
     rows, width = rows.withColumn("_runs", F.col("_words")), 1
     for bit in bin(size)[3:]:
         rows, width = rows.withColumn("_runs", joined(F.col("_runs"), rest("_runs", width))), 2 * width
@@ -36,10 +46,19 @@ def leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, size: int = 5)
     are probed with all their shingles, so an item is found in a text of any length.
     Each candidate is then checked against all shingles of the item.
 
-    Items and documents with fewer than ``size`` words, empty or null texts, and null ids
-    take no part; equal items and repeated rows are reported for each id once.
+    An item with fewer than ``size`` words is one shingle, looked up as a whole.  Texts
+    without words and null ids take no part; equal items and repeated rows are reported for
+    each id once.
     """
-    items = with_shingles(items.where("item_id is not null").select("item_id", "text"), size)
+    items = items.where("item_id is not null").select("item_id", "text").withColumn("width", F.least(F.size(words("text")), F.lit(size)))
+    # At most ``size`` small rows: the shingle lengths that the items need.
+    widths = [row.width for row in items.where("width > 0").select("width").distinct().collect()] or [size]
+    return reduce(DataFrame.unionByName, [_leaks(docs, items.where(F.col("width") == width), least, width) for width in sorted(widths)])
+
+
+def _leaks(docs: DataFrame, items: DataFrame, least: float, size: int) -> DataFrame:
+    """The pairs of ``leaks`` for items of at least ``size`` words."""
+    items = with_shingles(items.select("item_id", "text"), size)
     items = items.select("item_id", F.array_distinct("shingles").alias("item")).where(F.size("item") > 0)
     items = items.withColumn("n_item", F.size("item"))
     largest = F.pow(F.lit(2.0), F.floor(F.log2("n_item")) + 1) - 1  # of the item's size partition

@@ -130,6 +130,15 @@ def test_leaks_need_four_fifths_of_an_item(spark, docs, empty, texts):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    # Made-up texts and items.
+    texts = [(0, "Well: the red fox, again."), (1, "the fox is red"), (2, "今日は天気がとても良いので散歩に行きましょう"), (3, "fox")]
+    items = [(1, "The red fox!"), (2, "天気がとても良い"), (3, "Fox"), (4, "..."), (5, "red wolf")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = contamination.leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(0, 1, 1.0), (2, 2, 1.0), (0, 3, 1.0), (1, 3, 1.0), (3, 3, 1.0)}
+
+
 def test_top_k_breaks_ties_by_id(spark):
     rng = random.Random(5)
     rows = [(i, [rng.choice([-0.5, 0.01, 0.3]) for _ in range(4)]) for i in range(60)]
