@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import contamination, host_reputation, language_model, packing, quality, repeated_text, similar_sets, token_totals, top_k, toxicity
+from postlake.llm import alignment, binary_codes, contamination, host_reputation, language_model, packing, quality, repeated_text, similar_sets, token_totals, top_k, toxicity
 from postlake.llm.common import documents, fold_of
 from postlake.session import new_work_dir
 
@@ -102,3 +102,19 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = fold_of("doc_id", 10) == 0
     return language_model.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def nearest_by_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth vector, found by their binary codes."""
+    near = binary_codes.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+    return near.withColumnRenamed("distance", "score")
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in every document, with a checksum of its groups."""
+    aligned = alignment.align(documents(spark, folder), os.environ["TOKENIZER_DIR"])
+    groups = alignment.groups(aligned)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rows = groups.withColumn("groups_sha256", digest).drop("groups").join(alignment.link_scores(aligned), ["run", "place"], "left")
+    sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", *sums, "groups_sha256")
