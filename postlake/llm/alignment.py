@@ -13,24 +13,31 @@ the records of each run, which sums them by document.
 
 from __future__ import annotations
 
+import base64
 import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
+from postlake.llm.encoding import SPLIT
 from postlake.session import new_work_dir, ship_package
 
 #: Partitions of the pairs, by the second id.
 RADICES = 16
-#: Pieces of text whose tokens a worker remembers, their longest size, and pieces that a run is made from.
-REMEMBERED, SHORT, PIECES = 300_000, 64, 1 << 21
+#: Pieces of text, repeated ones included, that a run is made from.
+PIECES = 1 << 21
 #: Pairs that a merging task holds before it merges them.
 PAIRS = 1 << 22
 # No token of either vocabulary reaches over a single space that a word follows.
@@ -43,76 +50,108 @@ _DOC = ["run", "place", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"]
 
 
 def _packed(*columns: np.ndarray) -> bytes:
-    head = np.array([len(columns), *map(len, columns)])
-    return zstandard.compress(b"".join(c.astype("<i8").tobytes() for c in (head, *columns)), 1)
+    """Arrays of whole numbers from 0, each in as few bytes a number as it needs, compressed."""
+    narrow = [c.astype(np.min_scalar_type(int(c.max(initial=0)))) for c in columns]
+    head = np.array([len(narrow), *(n for c in narrow for n in (len(c), c.itemsize))], "<i8")
+    return zstandard.compress(b"".join(c.tobytes() for c in (head, *narrow)), 1)
 
 
 def _unpacked(data: bytes) -> list[np.ndarray]:
-    values = np.frombuffer(zstandard.decompress(data), "<i8")
-    n = int(values[0])
-    return np.split(values[n + 1 :], np.cumsum(values[1 : n + 1])[:-1])
+    data = zstandard.decompress(data)
+    at = 8 * (1 + 2 * int.from_bytes(data[:8], "little"))
+    columns = []
+    for length, size in np.frombuffer(data[8:at], "<i8").reshape(-1, 2).tolist():
+        columns.append(np.frombuffer(data, f"<u{size}", length, at).astype(np.int64))
+        at += length * size
+    return columns
 
 
-def byte_values() -> dict[str, int]:
-    """The byte that each character stands for in a byte-level vocabulary: printable ones for themselves."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(plain))
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+@dataclass
+class Aligned:
+    """The aligned tokens of many pieces of text: numbers per piece, and the linked pairs of all pieces end to end."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    groups: list[str]
+    links: np.ndarray
 
 
 class Aligner:
     """Encodes pieces of text by a byte-level and a sentence-piece vocabulary, and aligns the tokens."""
 
     def __init__(self, folder: str):
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self._a.encode_special_tokens = True
+        self._folder = folder
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._a = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._a_sizes = np.array([len(token) for token in sorted(ranks, key=ranks.get)])
         self._b = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-        values = byte_values()
-        self._a_bytes = {i: bytes(map(values.get, token)) for token, i in self._a.get_vocab().items() if all(c in values for c in token)}
         self._b_bytes = [self._bytes_of_piece(i) for i in range(self._b.get_piece_size())]
+        self._b_sizes = np.array([len(token) for token in self._b_bytes])
+        # Every id as text with what may follow it: another id of its side, the other side, or the next group.
+        self._written = [f"{i}{mark}" for mark in ",|;" for i in range(max(len(ranks), len(self._b_bytes)))]
 
     def _bytes_of_piece(self, i: int) -> bytes:
         piece = self._b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, piece: str) -> tuple[int, int, int, str, list[int]] | None:
-        """Numbers of tokens and groups, the groups and the linked pairs of a text that starts with a space.
+    def _gives_back(self, piece: str) -> bool:
+        return b"".join(map(self._b_bytes.__getitem__, self._b.encode(piece[1:]))) == piece.encode()
+
+    def _first_ids(self, text: str) -> np.ndarray:
+        try:
+            return self._a.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        except ValueError:
+            # Its pattern matcher gives up on very long white space; the slower library does not.
+            tokenizer = Tokenizer.from_file(os.path.join(self._folder, "byte_bpe_50k.json"))
+            tokenizer.encode_special_tokens = True
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+
+    def align(self, pieces: list[str]) -> tuple[Aligned, np.ndarray]:
+        """Align pieces, each starting with a space, and tell which of them both vocabularies give back byte for byte.
 
-        None if either vocabulary doesn't give the bytes of the text back.
+        The others have no tokens.
         """
-        a = self._a.encode(piece, add_special_tokens=False).ids
-        b = self._b.encode(piece[1:])  # puts a space before the text
-        data = piece.encode()
-        if b"".join(map(self._a_bytes.get, a)) != data or b"".join(map(self._b_bytes.__getitem__, b)) != data:
-            return None
-        groups, links = [], []
-        i = j = first_i = first_j = 0
-        a_end, b_end = len(self._a_bytes[a[0]]), len(self._b_bytes[b[0]])
-        while True:
-            links.append(pair_of(a[i], b[j]))
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-                if i == len(a):
-                    return len(a), len(b), len(groups), ";".join(groups), links
-            if step_a:
-                a_end += len(self._a_bytes[a[i]])
-            if step_b:
-                b_end += len(self._b_bytes[b[j]])
-
-
-def pair_of(a: int, b: int) -> int:
-    """A number for a pair of ids that sorts by radix partition, then second id, then first."""
+        # The second vocabulary puts a space before every text.
+        b_lists = self._b.encode([piece[1:] for piece in pieces], num_threads=1)
+        b = np.fromiter(chain.from_iterable(b_lists), np.int64)
+        good = np.ones(len(pieces), bool)
+        if b"".join(map(self._b_bytes.__getitem__, b.tolist())) != "".join(pieces).encode():
+            good = np.array([self._gives_back(piece) for piece in pieces])
+            b = np.fromiter(chain.from_iterable(tokens for tokens, is_good in zip(b_lists, good) if is_good), np.int64)
+        text = "".join(piece for piece, is_good in zip(pieces, good) if is_good)
+        a = self._first_ids(text)
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        ends = np.cumsum([len(piece.encode()) if is_good else 0 for piece, is_good in zip(pieces, good)])
+
+        def per_piece(places: np.ndarray) -> np.ndarray:
+            return np.diff(np.searchsorted(places, ends, side="right"), prepend=0)
+
+        # Between two neighbouring ends of any token lies exactly one pair of overlapping tokens.
+        cuts = np.union1d(a_ends, b_ends)
+        links = pair_of(a[np.searchsorted(a_ends, cuts)], b[np.searchsorted(b_ends, cuts)])
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        # Each group's tokens of the first side come before those of the second.
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        a_last, b_last = shared[a_group] == a_ends, shared[b_group] == b_ends
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        n = len(self._written) // 3
+        marked = np.concatenate([a + n * a_last, b + 2 * n * b_last])[order].tolist()
+        n_a, n_b = per_piece(a_ends), per_piece(b_ends)
+        upto = np.cumsum(n_a + n_b).tolist()
+        groups = ["".join(map(self._written.__getitem__, marked[lo:hi])) for lo, hi in zip([0, *upto], upto)]
+        return Aligned(n_a, n_b, per_piece(shared), per_piece(cuts), groups, links), good
+
+
+def pair_of(a, b):
+    """A number for a pair of ids, or an array of them, that sorts by radix partition, then second id, then first."""
     return (b % RADICES) << 48 | b << 24 | a
 
 
 def ids_of(pair):
-    """The first and second id of :func:`pair_of`, also for columns and arrays."""
+    """The first and second id of :func:`pair_of`."""
     return pair % (1 << 24), (pair // (1 << 24)) % (1 << 24)
 
 
@@ -130,67 +169,55 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Spiller:
-    """Aligns texts, and turns what it has gathered into a row per text and a run per radix partition."""
+    """Aligns texts, and turns what it has gathered into a row per text and a run per radix partition.
+
+    Texts are cut before words.  Words recur, so each different piece of a run is aligned once.
+    """
 
     def __init__(self, aligner: Aligner, run: int):
         self._aligner, self.run = aligner, run
         self.pieces = 0
         self._texts: list[tuple[int | None, list[int]]] = []
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._aligned: list[tuple] = []
-
-    def _piece(self, piece: str) -> int:
-        number = self._known.get(piece)
-        if number is None:
-            number = -1
-            if aligned := self._aligner.align(piece):
-                number = len(self._aligned)
-                self._aligned.append((*aligned[:4], np.array(aligned[4], np.int64)))
-            if len(piece) <= SHORT:
-                self._known[piece] = number
-        return number
 
     def add(self, doc_id: int | None, text: str | None) -> None:
-        pieces: list[int] = []
+        numbers: list[int] = []
         if text:
+            known = self._known
             first, *rest = _CUT.split(" " + text)
-            pieces = [self._piece(" " + piece) for piece in rest]
             if first:
-                pieces.insert(0, self._piece(first))
-            if -1 in pieces:
-                pieces = []
-        self._texts.append((doc_id, pieces))
-        self.pieces += len(pieces)
+                numbers.append(known.setdefault(first, len(known)))
+            numbers += [known.setdefault(" " + piece, len(known)) for piece in rest]
+        self._texts.append((doc_id, numbers))
+        self.pieces += len(numbers)
 
     def spill(self) -> Iterator[pa.RecordBatch]:
+        """All texts added since the last spill, and the runs of their pairs."""
         ids, texts = zip(*self._texts)
-        piece = np.fromiter((p for text in texts for p in text), np.int64, self.pieces)
-        place = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-        n_a, n_b, n_groups, groups, links = zip(*self._aligned) if self._aligned else ((),) * 5
-        sizes = np.array([len(pairs) for pairs in links], np.int64)
+        aligned, good = self._aligner.align(list(self._known))
+        if not good.all():
+            texts = [text if good[text].all() else [] for text in texts]
+        sizes = np.array([len(text) for text in texts])
+        piece = np.fromiter(chain.from_iterable(texts), np.int64, sizes.sum())
+        n, upto = len(texts), np.r_[0, np.cumsum(sizes)]
         counts = {}
-        for name, of_piece in (("n_a", n_a), ("n_b", n_b), ("n_groups", n_groups), ("n_links", sizes)):
-            ends = np.r_[0, np.cumsum(np.array(of_piece, np.int64)[piece])]
-            upto = np.cumsum([0, *map(len, texts)])
-            counts[name] = pa.array(ends[upto[1:]] - ends[upto[:-1]])
-        listed = [";".join(map(groups.__getitem__, text)) for text in texts]
-        n = len(texts)
+        for name in ("n_a", "n_b", "n_groups", "n_links"):
+            sums = np.r_[0, np.cumsum(getattr(aligned, name)[piece])]
+            counts[name] = pa.array(sums[upto[1:]] - sums[upto[:-1]])
+        groups = ["".join(map(aligned.groups.__getitem__, text))[:-1] for text in texts]
         columns = {
             "run": pa.array(np.full(n, self.run)), "place": pa.array(np.arange(n, dtype=np.int32)),
-            "doc_id": pa.array(ids, pa.int64()), **counts, "groups": pa.array(listed, pa.string()),
+            "doc_id": pa.array(ids, pa.int64()), **counts, "groups": pa.array(groups, pa.string()),
             "radix": pa.nulls(n, pa.int64()), "pairs": pa.nulls(n, pa.binary()), "records": pa.nulls(n, pa.binary()),
         }
         rows = pa.RecordBatch.from_pydict(columns)
         yield rows
         if len(piece):
-            yield pa.RecordBatch.from_pylist(list(self._runs(piece, place, np.concatenate(links), sizes)), rows.schema)
+            runs = self._runs(piece, np.repeat(np.arange(n), sizes), aligned.links, aligned.n_links)
+            yield pa.RecordBatch.from_pylist(list(runs), rows.schema)
         self.run, self.pieces = self.run + 1, 0
         self._texts.clear()
-        if len(self._aligned) > REMEMBERED:
-            self._forget()
+        self._known.clear()
 
     def _runs(self, piece: np.ndarray, place: np.ndarray, links: np.ndarray, sizes: np.ndarray) -> Iterator[dict]:
         """Sort the records of all texts by pair and text, and pack them by radix partition."""
@@ -217,7 +244,7 @@ def align(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     that is null or empty, or that either vocabulary can't give back byte for byte, has
     no tokens.  Each row of ``docs`` is a text of its own, repeated ones and those without an id
     included; other columns are ignored.  ``tokenizer_dir`` holds the public vocabularies
-    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``.
+    ``byte_bpe_50k`` (both forms) and ``piece_bpe_32k.model``.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -10,6 +10,10 @@ from tokenizers import Tokenizer
 
 from postlake.llm import alignment
 
+# The characters of a byte-level vocabulary stand for bytes: printable ones for themselves, others from 256 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTES = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - PRINTABLE))}
+
 
 @pytest.fixture(scope="module")
 def texts():
@@ -28,13 +32,12 @@ def plain(texts):
     a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    values = alignment.byte_values()
     rows = []
     for text in texts:
         if not text:
             rows.append(([], []))
             continue
-        a_tokens = [(i, bytes(values[c] for c in a.id_to_token(i))) for i in a.encode(" " + text, add_special_tokens=False).ids]
+        a_tokens = [(i, bytes(BYTES[c] for c in a.id_to_token(i))) for i in a.encode(" " + text, add_special_tokens=False).ids]
         b_tokens = [(i, bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()) for i in b.encode(text)]
         whole = (" " + text).encode()
         good = all(b"".join(data for _, data in tokens) == whole for tokens in (a_tokens, b_tokens))
@@ -67,7 +70,7 @@ def grouped(a, b):
     return out
 
 
-def test_alignment_equals_a_plain_comparison(spark, texts, plain, monkeypatch):
+def test_alignment_equals_a_plain_comparison(spark, texts, plain):
     rows = [(i, text, "x", 7) for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, groups string, run int").repartition(3)
     aligned = alignment.align(docs, os.environ["TOKENIZER_DIR"])
@@ -96,6 +99,13 @@ def test_many_runs_merge_like_one(plain):
     assert all(any(b for p, b in zip(pairs.tolist(), best.tolist()) if p >> 24 == second) for second in {p >> 24 for p in want})
 
 
+def test_very_long_white_space():
+    spiller = alignment.Spiller(alignment.Aligner(os.environ["TOKENIZER_DIR"]), 0)
+    spiller.add(1, " " * 1_500_000 + "x")
+    rows, runs = spiller.spill()
+    assert rows.column("n_links")[0].as_py() >= rows.column("n_a")[0].as_py() > 0 and runs.num_rows > 0
+
+
 def test_rows_without_texts(spark):
     docs = spark.createDataFrame([(None, "some text"), (3, None), (3, "some text"), (3, "some text")], "doc_id long, text string")
     for some in (docs, docs.limit(0), docs.where("text is null")):
