@@ -37,7 +37,7 @@ from postlake.session import new_work_dir, ship_package
 #: Partitions of the pairs, by the second id.
 RADICES = 16
 #: Pieces of text, repeated ones included, that a run is made from.
-PIECES = 1 << 21
+PIECES = 1 << 19
 #: Pairs that a merging task holds before it merges them.
 PAIRS = 1 << 22
 # No token of either vocabulary reaches over a single space that a word follows.
