@@ -58,13 +58,36 @@ def one_value(text: Column) -> Column:
     return F.coalesce(F.size(pair) == 2, F.lit(False))
 
 
-# From the end of the last match: whole strings and anything else but numbers, then a number.
-_NEXT_NUMBER = r'(?s)\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+# From the end of the last match: whole strings and anything else but numbers, then a valid number.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+)(?![0-9.eE+\-])"
+)
+# A code point that Unicode keeps out of texts.
+_MARK = "\ufdd0"
 
 
-def quote_numbers(text: Column) -> Column:
-    """JSON text with every number in it as a string of the same digits."""
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+def mark_numbers(text: Column) -> Column:
+    """JSON text with every number in it as a marked string of the same digits; see :func:`unmark_numbers`."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def unmark_numbers(value: Column) -> Column:
+    """A value read from marked JSON text: numbers, also those within an object or array, are as they were written."""
+    restored = F.regexp_replace(value, f'"{_MARK}([^"]*+)"|{_MARK}', "$1")
+    return F.when(value.contains(_MARK), restored).otherwise(value)
+
+
+def parse_object_of(text: Column, ddl: str) -> Column:
+    """Parse ``text`` as one JSON object with the fields of ``ddl``; NULL if it is anything else.
+
+    The text is read as the first of two array elements: Spark's JSON readers ignore what
+    follows a complete value, but here that breaks the array or adds to it.  A value that
+    doesn't fit its field's type is NULL.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{ddl}>>", STRICT_JSON)
+    # As the argument of a function the pair is parsed once, not once for each use.
+    return F.get(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, 0))), 0)
 
 
 def looks_like_object(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import utf8_text
+from postlake.functions.times import compact_utc
 from postlake.operators.wire import DEFAULT_TOPIC, decode, of_topic
 
 ARCHIVE_COLS = ["archive_name", "topic", "partition", "offset", "payload"]
@@ -15,9 +16,7 @@ ARCHIVE_COLS = ["archive_name", "topic", "partition", "offset", "payload"]
 
 def archive_name(clock: Column) -> Column:
     """``job_<yyyyMMdd'T'HHmmss'Z'>_<partition>_<offset>.json`` for the consumption instant."""
-    return F.format_string(
-        "job_%s_%d_%d.json", F.date_format(clock, "yyyyMMdd'T'HHmmss'Z'"), F.col("partition"), F.col("offset")
-    )
+    return F.format_string("job_%s_%d_%d.json", compact_utc(clock), F.col("partition"), F.col("offset"))
 
 
 def archive_rows(envelopes: DataFrame, clock: Column, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from postlake.functions import html
 from postlake.functions.text import is_ok, strip_ws
+from postlake.operators.narrow import narrowed
+from postlake.session import saved
 
 CARD_COLS = ["jobId", "title", "company", "location", "skills", "applyUrl"]
 SIGHTING_COLS = ["jobId", "crawl_id", "page_no", "card_pos", "title", "company", "location", "skills", "applyUrl"]
@@ -43,6 +45,13 @@ def _card(c):
     )
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their fetch outcome ``ok`` and parsed ``cards`` (NULL unless ok with html)."""
+    ok = is_ok(F.col("status"))
+    facts = pages.withColumn("ok", ok).withColumn("facts", html.card_facts(F.when(ok, F.col("html"))))
+    return facts.withColumn("cards", F.transform("facts", _card))
+
+
 def landed_pages(search_pages: DataFrame) -> DataFrame:
     """One row per distinct landed page with its parsed cards.
 
@@ -53,11 +62,10 @@ def landed_pages(search_pages: DataFrame) -> DataFrame:
     many pages spreads over many tasks.
     """
     pages = _spread(search_pages.select("crawl_id", "page_no", "status", "fetched_at", "html"))
-    ok = is_ok(F.col("status"))
-    parsed = pages.withColumn("facts", html.card_facts(F.when(ok, F.col("html"))))
+    parsed = parsed_pages(pages)
     # One struct per page: the pagination cut reads other fields of it than the cards' users do,
     # and only an equal shuffle of whole pages lets Spark parse them once for both.
-    page = F.struct("status", ok.alias("ok"), "fetched_at", F.transform("facts", _card).alias("cards"))
+    page = F.struct("status", "ok", "fetched_at", "cards")
     grouped = (
         parsed.groupBy("crawl_id", "page_no")
         .agg(F.any_value(page).alias("_page"), F.count(F.lit(1)).alias("n_copies"))
@@ -146,8 +154,12 @@ def first_sightings(search_pages: DataFrame) -> DataFrame:
 
 
 def drop_seen(cards: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Cards whose id no ledger row lists, under any run (exact string match)."""
-    return cards.join(seen_ids.select("jobId"), "jobId", "left_anti")
+    """Cards whose id no ledger row lists, under any run (exact string match).
+
+    The ledger is first narrowed to the ids of the cards, so a run shuffles its own ids, not all ever published.
+    """
+    cards = saved(cards, "sighted-cards")
+    return cards.join(narrowed(seen_ids.select("jobId"), "jobId", cards, "jobId"), "jobId", "left_anti")
 
 
 def drop_seen_cards(search_pages: DataFrame, seen_ids: DataFrame) -> DataFrame:

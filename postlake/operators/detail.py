@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from postlake.functions import html
 from postlake.functions.text import empty_list, first_nonempty, is_ok, object_ok, parse_object, text_requirements
 from postlake.operators.cards import CARD_COLS
+from postlake.operators.narrow import narrowed
 from postlake.schemas import DETAIL_FACTS
+from postlake.session import saved
 
 # Heading phrases of the live rule and of the extended and cascading variants.
 LIVE_HEADINGS = r"(?iu)requirements|qualifications"
@@ -194,11 +196,15 @@ def _has_link(c: Column) -> Column:
 def routed(new_cards: DataFrame, api_responses: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """New cards with their fetch facts and ``route`` (api, page or none).
 
-    API rows are joined by jobId (both sides one row per id).  Only cards that
+    Both response tables hold all that was ever fetched; they are narrowed to the new cards
+    before anything else.  API rows are joined by jobId (both sides one row per id).  Only cards that
     do not take the API route and have a link are joined with detail pages, so
     NULL and empty links never meet in one join partition.
     """
-    api = unique_by(api_responses.select("jobId", "status", "body"), "jobId").withColumn("has_api_row", F.lit(True))
+    new_cards = saved(new_cards, "new-cards")
+    api_responses = narrowed(api_responses.select("jobId", "status", "body"), "jobId", new_cards, "jobId")
+    detail_pages = narrowed(detail_pages.select("url", "status", "html"), "url", new_cards, "applyUrl")
+    api = unique_by(api_responses, "jobId").withColumn("has_api_row", F.lit(True))
     with_api = with_api_facts(new_cards.join(api, "jobId", "left")).withColumnRenamed("status", "api_status")
     api_route = F.col("api_ok") & F.col("api_object")
     with_api = with_api.withColumn("has_api_row", F.coalesce(F.col("has_api_row"), F.lit(False)))
@@ -267,7 +273,9 @@ def enrich_postings(new_cards: DataFrame, api_responses: DataFrame, detail_pages
 def page_detail_extended(new_cards: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """The extended page rule: five heading phrases, first-list fallback, non-NULL defaults."""
     link = F.col("applyUrl")
+    new_cards = saved(new_cards, "new-cards")
     candidates = new_cards.where(_has_link(link))
+    detail_pages = narrowed(detail_pages.select("url", "status", "html"), "url", candidates, "applyUrl")
     pages = _needed_pages(detail_pages, candidates)
     joined = candidates.join(pages, candidates["applyUrl"] == pages["url"], "left").drop("url")
     usable = F.col("page").isNotNull()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake import schemas
 from postlake.functions import rss
+from postlake.functions.times import iso_utc
 from postlake.operators.cards import kept_pages
 from postlake.operators.wire import KEEP_NULLS
 from postlake.schemas import FEED_RECORD_FIELDS
@@ -16,15 +17,6 @@ ITEM_COLS = ["poll_id", "item_pos", "title", "company", "link", "published", "fe
 _items_udf = F.udf(lambda doc: rss.feed_items(doc), schemas.FEED_ITEMS, useArrow=True).asNondeterministic()
 
 
-def iso_utc(ts: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS`` in UTC, with ``.ffffff`` only when the microseconds are not zero."""
-    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(ts.isNull(), F.lit(None)).when(
-        micros == 0, base
-    ).otherwise(F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
-
-
 def extract_feed_items(feeds: DataFrame) -> DataFrame:
     """One row per item of each poll, in document order; truncated documents keep their closed items."""
     from pyspark.sql import SparkSession

@@ -33,21 +33,28 @@ def write_run(ids: DataFrame, path: str, run_id: int) -> None:
 def import_seen_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Distinct ids of a JSON-array state file; a missing file gives no rows.
 
-    Valid JSON allows no raw line break inside a string, so every string token
-    lies whole on one line, and each line's string tokens are decoded with the JSON
-    parser.  Spark splits the file between tasks at line breaks, which this module's export
-    writes after every id; a file of one long line is read by one task.
+    Spark splits the file at quotes, wherever its lines end, so that several tasks read a
+    file of one long line.  A piece lies within a string if an odd number of unescaped
+    quotes comes before it; quotes are counted in each block of the file, and then over the
+    blocks.  The pieces of a string with escaped quotes are put together again.
     """
     if not files.exists(spark, path):
         return spark.createDataFrame([], "jobId string")
-    lines = spark.read.text(path)
-    tokens = lines.select(F.explode(F.regexp_extract_all("value", F.lit(_JSON_STRING), 0)).alias("tok"))
-    ids = tokens.select(F.from_json(F.concat(F.lit("["), "tok", F.lit("]")), "array<string>")[0].alias("jobId"))
-    return ids.where(F.col("jobId").isNotNull()).distinct()
-
-
-# One JSON string literal: a quote, then plain characters or backslash escapes, then a quote.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+    pieces = spark.read.option("lineSep", '"').text(path).select(
+        "value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
+    )
+    # A quote is escaped if an odd number of backslashes comes before it.
+    backslashes = F.length("value") - F.length(F.rtrim("value", F.lit("\\")))
+    pieces = pieces.withColumn("quotes", 1 - backslashes % 2)
+    blocks = pieces.groupBy("block").agg(F.sum("quotes").alias("quotes"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("block", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("earlier"))
+    before = Window.partitionBy("block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = pieces.withColumn("before", F.coalesce(F.sum("quotes").over(before), F.lit(0))).join(blocks, "block")
+    strings = numbered.withColumn("nth", F.col("earlier") + F.col("before")).where("nth % 2 = 1")
+    whole = strings.groupBy("nth").agg(F.array_sort(F.collect_list(F.struct("block", "place", "value"))).alias("parts"))
+    text = F.array_join(F.col("parts.value"), '"')
+    return whole.select(F.from_json(F.concat(F.lit('["'), text, F.lit('"]')), "array<string>")[0].alias("jobId")).distinct()
 
 
 def export_seen_ledger(spark: SparkSession, seen: DataFrame, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions import fold
 from postlake.functions.text import is_ok, strip_ws
+from postlake.functions.times import utc_date
 from postlake.operators import cards as C
 from postlake.operators import detail
 
@@ -140,7 +141,7 @@ def route_mix_by_company(postings: DataFrame) -> DataFrame:
 
 def daily_new_postings_by_company(new_cards: DataFrame, crawls: DataFrame) -> DataFrame:
     """New postings per UTC day of the crawl that first saw them, and per company."""
-    days = crawls.select("crawl_id", F.to_date("started_at").alias("day"))
+    days = crawls.select("crawl_id", utc_date(F.col("started_at")).alias("day"))
     return (
         new_cards.join(days, "crawl_id", "left")
         .groupBy("day", "company")
@@ -278,7 +279,7 @@ def detail_fetch_coverage(new_cards: DataFrame, crawls: DataFrame, api_responses
     fetched = is_ok(F.col("status"))
     api = api_responses.where(fetched).select("jobId").distinct().withColumn("_api", F.lit(1))
     pages = detail_pages.where(fetched & (F.col("url") != "")).select(F.col("url").alias("applyUrl")).distinct()
-    days = crawls.select("crawl_id", F.to_date("started_at").alias("day"))
+    days = crawls.select("crawl_id", utc_date(F.col("started_at")).alias("day"))
     new = new_cards.select("jobId", "crawl_id", "applyUrl").join(days, "crawl_id", "left")
     new = new.join(api, "jobId", "left").join(pages.withColumn("_page", F.lit(1)), "applyUrl", "left")
     api_ok, page_ok = F.coalesce("_api", F.lit(0)), F.coalesce("_page", F.lit(0))
@@ -298,7 +299,7 @@ def _filled_daily(records: DataFrame, source: str, fields: list[str]) -> DataFra
         is_list = records.schema[name].dataType.typeName() == "array"
         return F.count(F.when(F.size(value) > 0 if is_list else value != "", 1))
 
-    per_day = records.groupBy(F.to_date("fetched_at").alias("day")).agg(
+    per_day = records.groupBy(utc_date(F.col("fetched_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.array(*[F.struct(F.lit(f).alias("field"), filled(f).alias("n")) for f in fields]).alias("_fields"),
     )

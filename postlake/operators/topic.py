@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions import fold
+from postlake.functions.times import utc_date
 from postlake.operators.wire import DEFAULT_TOPIC, KEEP_NULLS, decode_postings, of_topic
 from postlake.schemas import POSTING_FIELDS
 from postlake.session import saved
@@ -191,7 +192,7 @@ def company_name_variants(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> D
 def approx_distinct_jobs_daily(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Exact messages and approximate distinct job ids per UTC day, from one sketch a day (about 1 % off)."""
     rows = decode_postings(envelopes, topic, extra=("timestamp",))
-    return rows.groupBy(F.to_date("timestamp").alias("day")).agg(
+    return rows.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("jobId", F.lit(14))), F.lit(0)).alias("n_jobs"),
     )

@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.text import json_kind, object_ok, parse_object, quote_numbers, utf8_text
+from postlake.functions.text import mark_numbers, object_ok, one_value, parse_object, parse_object_of, unmark_numbers, utf8_text
 from postlake.schemas import CARD_FIELDS, FEED_RECORD_FIELDS, POSTING_FIELDS
 
-# requirements is read as raw JSON text first, so that a non-array value makes
-# only that field NULL instead of marking the whole object malformed.
 POSTING_DDL = (
-    "jobId string, title string, company string, location string, skills string, applyUrl string, "
-    "description string, requirements string, applyLink string"
+    "jobId: string, title: string, company: string, location: string, skills: string, applyUrl: string, "
+    "description: string, requirements: array<string>, applyLink: string"
 )
 KEEP_NULLS = {"ignoreNullFields": "false"}
 DEFAULT_TOPIC = "jobs"
@@ -39,32 +37,16 @@ def encode_posting_messages(postings: DataFrame, topic: str = DEFAULT_TOPIC) ->
     )
 
 
-def _with_exact_numbers(exact: Column, read: Column) -> Column:
-    """The value with its numbers as written; objects and arrays keep the text in which their numbers aren't quoted."""
-    return F.when(read.startswith("{") | read.startswith("["), read).otherwise(exact)
-
-
 def decode(messages: DataFrame, *keep: str, value: str = "value") -> DataFrame:
     """The columns ``keep`` and the nine posting fields of each message; all nine NULL unless it is one JSON object.
 
-    Spark's JSON reader rewrites numbers (1.50 becomes 1.5, long ones lose digits).  Each message
-    is therefore read a second time with its numbers quoted, which keeps their digits.
+    Spark's JSON reader rewrites numbers (1.50 becomes 1.5, long ones lose digits), so they
+    are marked before and restored after each message is read.
     """
-    text = F.col("_text")
-    read = messages.select(*keep, utf8_text(F.col(value)).alias("_text"))
-    read = read.select(
-        *keep,
-        "_text",
-        parse_object(text, POSTING_DDL).alias("_read"),
-        parse_object(quote_numbers(text), POSTING_DDL).alias("_exact"),
-        # Only a JSON array counts; a string whose text looks like one does not.
-        F.schema_of_variant(parse_object(text, "requirements variant")["requirements"]).startswith("ARRAY").alias("_is_list"),
-    )
-    read = read.select(*keep, "_read", "_exact", "_is_list", object_ok(text, F.col("_read")).alias("_good"))
-    fields = {f: _with_exact_numbers(F.col("_exact")[f], F.col("_read")[f]) for f in POSTING_FIELDS}
-    items = [F.from_json(F.col(c)["requirements"], "array<string>") for c in ("_exact", "_read")]
-    fields["requirements"] = F.when(F.col("_is_list"), F.zip_with(*items, _with_exact_numbers))
-    return read.select(*keep, *[F.when(F.col("_good"), fields[f]).alias(f) for f in POSTING_FIELDS])
+    read = messages.select(*keep, parse_object_of(mark_numbers(utf8_text(F.col(value))), POSTING_DDL).alias("_read"))
+    fields = {f: unmark_numbers(F.col("_read")[f]) for f in POSTING_FIELDS}
+    fields["requirements"] = F.transform(F.col("_read")["requirements"], unmark_numbers)
+    return read.select(*keep, *[fields[f].alias(f) for f in POSTING_FIELDS])
 
 
 def of_topic(envelopes: DataFrame, topic: str | None) -> DataFrame:
@@ -79,14 +61,16 @@ def decode_postings(envelopes: DataFrame, topic: str | None = DEFAULT_TOPIC, ext
 def bad_reason(value: Column) -> Column:
     """Why a message is not a usable posting object, or NULL when it is one."""
     text = F.make_valid_utf8(value.cast("string"))
-    job = parse_object(text, "jobId variant")["jobId"]
+    read = parse_object_of(text, "jobId: variant")
+    has_id = F.coalesce(F.schema_of_variant(read["jobId"]) == F.lit("STRING"), F.lit(False))
     return (
         F.when(value.isNull(), "null_value")
         .when(F.length(value) == 0, "empty")
         .when(~F.is_valid_utf8(value.cast("string")), "bad_utf8")
-        .when(json_kind(text) == "bad_json", "bad_json")
-        .when(json_kind(text) == "not_object", "not_object")
-        .when(job.isNull() | (F.schema_of_variant(job) != F.lit("STRING")), "no_job_id")
+        .when(has_id, None)
+        .when(read.isNotNull(), "no_job_id")
+        .when(one_value(text), "not_object")
+        .otherwise("bad_json")
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.functions.times import utc_hour
 from postlake.operators.bronze import BRONZE_COLS, read_bronze
 from postlake.operators.wire import DEFAULT_TOPIC, bad_reason, decode, of_topic
 from postlake.schemas import ENVELOPE
@@ -132,7 +133,7 @@ def start_hourly_counts(stream: DataFrame, changelog: str, checkpoint: str, once
     decoded = decode(stream, "topic", "timestamp", "value")
     rows = decoded.select(
         "topic",
-        F.date_trunc("hour", F.col("timestamp")).alias("hour"),
+        utc_hour(F.col("timestamp")).alias("hour"),
         F.when(on_jobs, F.col("jobId")).alias("jobId"),
         (on_jobs & bad_reason(F.col("value")).isNotNull()).cast("long").alias("bad"),
     )
