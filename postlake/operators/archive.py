@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import utf8_text
 from postlake.functions.times import compact_utc
 from postlake.operators.wire import DEFAULT_TOPIC, decode, of_topic
+from postlake.sources import files
 
 ARCHIVE_COLS = ["archive_name", "topic", "partition", "offset", "payload"]
 
@@ -19,7 +19,7 @@ def archive_name(clock: Column) -> Column:
     return F.format_string("job_%s_%d_%d.json", compact_utc(clock), F.col("partition"), F.col("offset"))
 
 
-def archive_rows(envelopes: DataFrame, clock: Column, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def archive_rows(envelopes: DataFrame, clock: Column, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """Messages of the topic with archive name and payload text (invalid UTF-8 as U+FFFD)."""
     return of_topic(envelopes, topic).select(
         archive_name(clock.cast("timestamp")).alias("archive_name"),
@@ -42,13 +42,13 @@ def read_archive(spark, path: str) -> DataFrame:
 
 def _write_files(folder: str):
     def write(rows):
-        os.makedirs(folder, exist_ok=True)
+        store, root = FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
         for row in rows:
-            target = os.path.join(folder, row["archive_name"])
-            tmp = target + ".part"
-            with open(tmp, "w", encoding="utf-8") as fh:
-                fh.write(row["content"])
-            os.replace(tmp, target)
+            target = f"{root}/{row['archive_name']}"
+            with store.open_output_stream(f"{target}.part") as out:
+                out.write(row["content"].encode())
+            store.move(f"{target}.part", target)
 
     return write
 
@@ -56,12 +56,12 @@ def _write_files(folder: str):
 def export_archive_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write each archived message to its own file named ``archive_name`` under ``folder``.
 
-    Content is the decoded message text (a NULL value gives ``''``).  Files are
-    written by the executors to a shared POSIX folder; a rerun with the same
-    clock overwrites the same names.
+    Content is the decoded message text (a NULL value gives ``''``).  The executors write
+    to the storage that Spark means by ``folder``, local or remote, and fail if they can't
+    reach it.  Files appear whole; a rerun with the same clock overwrites the same names.
     """
     listed = rows.select("archive_name", F.coalesce(F.col("payload"), F.lit("")).alias("content"))
-    listed.foreachPartition(_write_files(folder))
+    listed.foreachPartition(_write_files(files.qualified(rows.sparkSession, folder)))
     return listed
 
 

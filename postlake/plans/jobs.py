@@ -283,16 +283,17 @@ def compact_bronze(spark, folder):
     return bronze.compact_bronze(spark, f"{work}/streamed", f"{work}/table")
 
 
-def archive_topic_messages(spark, folder):
-    path = new_work_dir(spark, "archive")
-    archive.write_archive(archive.archive_rows(T.envelopes(spark, folder), bronze.clock_now()), path)
-    return archive.read_archive(spark, path)
+def archive_topic_messages(spark, folder, work=None):
+    """Archive the messages that no earlier call with the same ``work`` folder took (a fresh one by default)."""
+    work = work or new_work_dir(spark, "archive")
+    topic_streams.start_archive(_topic_stream(spark, folder), f"{work}/messages", f"{work}/_checkpoint")
+    return archive.read_archive(spark, f"{work}/messages")
 
 
 def export_archive_files(spark, folder):
     base = new_work_dir(spark, "archive-files")
     rows = archive.archive_rows(T.envelopes(spark, folder), bronze.clock_now())
-    return archive.export_archive_files(rows, base.replace("file:", ""))
+    return archive.export_archive_files(rows, base)
 
 
 def rebuild_bronze_from_archive(spark, folder):
@@ -371,8 +372,9 @@ def extract_feed_items(spark, folder):
     return feeds.extract_feed_items(T.feeds(spark, folder)).drop("_fetched_ts")
 
 
-def publish_feed_postings(spark, folder):
-    return feeds.publish_feed_postings(T.feeds(spark, folder))
+def publish_feed_postings(spark, folder, work=None):
+    """Send the feed postings that no earlier call with the same ``work`` folder sent (a fresh one by default)."""
+    return publish.publish_feed_postings(T.feeds(spark, folder), work or new_work_dir(spark, "feed-publish"))
 
 
 def feed_item_lifetimes(spark, folder):
@@ -407,8 +409,8 @@ def stream_bronze_ingest(spark, folder):
 
 def stream_quarantine_bad_messages(spark, folder):
     work = new_work_dir(spark, "stream-quarantine")
-    topic_streams.start_bronze_ingest(_topic_stream(spark, folder), f"{work}/bronze", f"{work}/_checkpoints/bronze")
-    topic_streams.start_quarantine(_topic_stream(spark, folder), f"{work}/quarantine", f"{work}/_checkpoints/quarantine")
+    stream = _topic_stream(spark, folder)
+    topic_streams.start_bronze_ingest(stream, f"{work}/bronze", f"{work}/_checkpoint", quarantine_path=f"{work}/quarantine")
     return topic_streams.read_quarantine(spark, f"{work}/quarantine").select("topic", "partition", "offset", "reason")
 
 

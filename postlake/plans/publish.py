@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from postlake.functions.text import utf8_text
-from postlake.operators import cards, detail, ledger, wire
+from postlake.operators import cards, detail, feeds, ledger, wire
+from postlake.operators.narrow import narrowed
 from postlake.schemas import ENVELOPE
+from postlake.session import saved
 from postlake.sources import files
 
 
@@ -24,12 +26,19 @@ def new_postings(search_pages: DataFrame, api: DataFrame, pages: DataFrame, seen
     return detail.enrich_postings(fresh, api, pages)
 
 
-def write_topic(messages: DataFrame, topic_path: str, run_id: int, kafka_servers: str | None = None, topic: str = "jobs") -> None:
-    """Keep a run's messages as envelope files, and send them to Kafka when brokers are given.
+def kafka_sink(servers: str, topic: str = "jobs") -> dict[str, str]:
+    """Where to send messages: a topic of the given brokers."""
+    return {"format": "kafka", "kafka.bootstrap.servers": servers, "topic": topic}
+
+
+def write_topic(messages: DataFrame, topic_path: str, run_id: int, sink: dict[str, str] | None = None, topic: str = "jobs") -> None:
+    """Keep a run's messages as envelope files, and send them to ``sink`` if there is one.
 
     There is one folder of files per run (replaced on replay); partition is the writing
-    task and offsets increase within it, like a keyless producer.  Kafka gets what the
-    files hold, so the run's ids can be recorded from them afterwards.
+    task and offsets increase within it, like a keyless producer.  The sink gets what the
+    files hold, so the run's ids can be recorded from them afterwards.  It is a format that
+    Spark can write (``format``, see :func:`kafka_sink`) with its options.  A run that is
+    repeated after a failure sends its messages again: delivery is at least once.
     """
     env = messages.select(
         F.col("key").cast("binary").alias("key"),
@@ -42,9 +51,9 @@ def write_topic(messages: DataFrame, topic_path: str, run_id: int, kafka_servers
     )
     path = f"{topic_path.rstrip('/')}/run_id={run_id}"
     env.write.mode("overwrite").parquet(path)
-    if kafka_servers:
+    if sink:
         kept = messages.sparkSession.read.parquet(path).select("key", "value")
-        kept.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
+        kept.write.mode("append").options(**sink).format(sink["format"]).save()
 
 
 def read_topic_files(spark: SparkSession, topic_path: str) -> DataFrame:
@@ -66,7 +75,7 @@ def publish_run(
     topic_path: str,
     ledger_path: str,
     run_id: int,
-    kafka_servers: str | None = None,
+    sink: dict[str, str] | None = None,
 ) -> DataFrame:
     """Publish the new postings of the given crawls as run ``run_id``; return (jobId, payload) sent.
 
@@ -74,7 +83,7 @@ def publish_run(
     """
     postings = new_postings(search_pages, api, pages, seen)
     messages = wire.encode_posting_messages(postings)
-    write_topic(messages, topic_path, run_id, kafka_servers)
+    write_topic(messages, topic_path, run_id, sink)
     sent = spark.read.parquet(f"{topic_path.rstrip('/')}/run_id={run_id}")
     published = sent.select(
         F.get_json_object(utf8_text(F.col("value")), "$.jobId").alias("jobId"),
@@ -122,6 +131,29 @@ def republish_lost_postings(
     )
 
 
+def publish_feed_postings(polls: DataFrame, work: str, sink: dict[str, str] | None = None, topic: str = "feed-postings") -> DataFrame:
+    """Send a posting for every feed link that no earlier run with the same ``work`` folder has sent; return them.
+
+    Messages go to a feed topic of their own, then the links to a ledger of sent links.  A run that
+    fails before that is repeated under its number and replaces what it has written.
+    """
+    spark = polls.sparkSession
+    schema = "link string, run_id long"
+    sent = spark.createDataFrame([], schema)
+    if files.exists(spark, f"{work}/sent_links"):
+        sent = spark.read.schema(schema).option("basePath", f"{work}/sent_links").parquet(f"{work}/sent_links")
+    run_id = next_run_id(sent)
+    postings = saved(feeds.publish_feed_postings(polls), "feed-postings")
+    postings = postings.join(narrowed(sent.select("link"), "link", postings, "link"), "link", "left_anti")
+    path = f"{work}/postings/run_id={run_id}"
+    postings.write.mode("overwrite").parquet(path)
+    postings = spark.read.parquet(path)
+    messages = postings.select(F.lit(None).cast("binary").alias("key"), F.encode("payload", "UTF-8").alias("value"))
+    write_topic(messages, f"{work}/topic", run_id, sink, topic)
+    postings.select("link").write.mode("overwrite").parquet(f"{work}/sent_links/run_id={run_id}")
+    return postings
+
+
 def crawl_runs(crawls: DataFrame, n_runs: int) -> list[tuple[int, int]]:
     """Split crawl ids into ``n_runs`` successive, non-empty ``[lo, hi]`` ranges in id order.
 
@@ -145,7 +177,7 @@ def hourly_runs(
     seen_ids: DataFrame,
     work: str,
     n_runs: int = 3,
-    kafka_servers: str | None = None,
+    sink: dict[str, str] | None = None,
 ) -> DataFrame:
     """Successive scheduled runs over whole crawls in id order, then archive and bronze drain the topic.
 
@@ -155,7 +187,6 @@ def hourly_runs(
     its own checkpoint, started after every run with an ``availableNow``
     trigger so each message is drained once.  Returns (jobId, payload, run_id).
     """
-    from postlake.operators import archive, bronze
     from postlake.streaming import topic as topic_stream
 
     topic_path, ledger_path, taken_path = f"{work}/topic", f"{work}/ledger", f"{work}/taken_crawls"
@@ -167,13 +198,11 @@ def hourly_runs(
         batch = search_pages.where(F.col("crawl_id").between(lo, hi))
         seen = seen_ids.select("jobId", "run_id").unionByName(ledger.read_ledger(spark, ledger_path))
         run_id = next_run_id(seen)
-        publish_run(spark, batch, api, pages, seen, topic_path, ledger_path, run_id, kafka_servers)
+        publish_run(spark, batch, api, pages, seen, topic_path, ledger_path, run_id, sink)
         batch.select("crawl_id").distinct().write.parquet(f"{taken_path}/run-{run_id}-{lo}")
-        stream = topic_stream.topic_stream(spark, topic_path)
-        archive_rows = archive.archive_rows(stream, F.current_timestamp())
-        archive_rows.writeStream.format("json").partitionBy("topic", "partition").option(
-            "path", f"{work}/archive"
-        ).option("checkpointLocation", f"{work}/_checkpoints/archive").trigger(availableNow=True).start().awaitTermination()
+        topic_stream.start_archive(
+            topic_stream.topic_stream(spark, topic_path), f"{work}/archive", f"{work}/_checkpoints/archive"
+        )
         topic_stream.start_bronze_ingest(
             topic_stream.topic_stream(spark, topic_path), f"{work}/bronze", f"{work}/_checkpoints/bronze"
         )

@@ -2,8 +2,8 @@
 
 The topic source is Kafka in production (``startingOffsets=earliest``); landed
 envelope Parquet folders are read with the file source and the same schema.
-Every job is checkpointed: the bronze and quarantine sinks are Spark's
-exactly-once file sink (sink log and checkpoint kept together), the running
+Every job is checkpointed: bronze and quarantine are written by one query,
+a folder per micro-batch, the archive by Spark's exactly-once file sink; the running
 counts keep their per-key state in the state store and never expire it.
 """
 
@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.times import utc_hour
-from postlake.operators.bronze import BRONZE_COLS, read_bronze
+from postlake.operators.archive import archive_rows
+from postlake.operators.bronze import BRONZE_COLS, read_bronze, write_bronze
 from postlake.operators.wire import DEFAULT_TOPIC, bad_reason, decode, of_topic
-from postlake.schemas import ENVELOPE
+from postlake.schemas import BRONZE, ENVELOPE
+from postlake.sources import files
 from postlake.streaming.changelog import latest_rows, write_changelog
 
+QUARANTINE = ["topic", "partition", "offset", "timestamp", "key", "value", "reason"]
+
 
 def topic_stream(
     spark: SparkSession,
@@ -59,44 +63,49 @@ def _finish(writer, once: bool):
     return query
 
 
-def start_bronze_ingest(stream: DataFrame, bronze_path: str, checkpoint: str, once: bool = True):
-    """Decode, stamp with the micro-batch time and append to bronze partitioned by company.
+def start_bronze_ingest(stream: DataFrame, bronze_path: str, checkpoint: str, once: bool = True, quarantine_path: str | None = None):
+    """Decode, stamp and append to bronze partitioned by company, and set bad messages aside.
 
-    ``current_timestamp()`` is fixed per micro-batch in a streaming query, so
-    all rows of a batch share one ``ingest_ts``.
+    Each micro-batch is read once and written to folders of its own, ``load=<query>-<batch>``, in
+    both tables.  One that is run again after a failure replaces them, so neither table
+    loses or repeats a message wherever the failure was.  Rows are clustered by company first, for few files.
     """
-    rows = decode(stream).withColumn("ingest_ts", F.current_timestamp())
-    writer = (
-        rows.select(*BRONZE_COLS)
-        .writeStream.format("parquet")
-        .partitionBy("company")
-        .option("path", bronze_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _finish(writer, once)
 
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # The query's id is kept in the checkpoint: a new checkpoint never replaces an old one's rows.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch.persist()
+        try:
+            rows = decode(batch).withColumn("ingest_ts", F.current_timestamp()).select(*BRONZE_COLS)
+            write_bronze(rows, f"{bronze_path}/load={query}-{batch_id}", mode="overwrite")
+            if quarantine_path:
+                bad = batch.withColumn("reason", bad_reason(F.col("value"))).where(F.col("reason").isNotNull())
+                bad.select(*QUARANTINE).write.mode("overwrite").parquet(f"{quarantine_path}/load={query}-{batch_id}")
+        finally:
+            batch.unpersist()
 
-def start_quarantine(stream: DataFrame, side_path: str, checkpoint: str, once: bool = True):
-    """Bad messages, verbatim, with their reason, to a side table beside bronze."""
-    bad = stream.withColumn("reason", bad_reason(F.col("value"))).where(F.col("reason").isNotNull())
-    writer = (
-        bad.select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
-        .writeStream.format("parquet")
-        .option("path", side_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _finish(writer, once)
+    return _finish(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load), once)
+
+
+def start_archive(stream: DataFrame, path: str, checkpoint: str, once: bool = True):
+    """Append every message verbatim to the archive at ``path``, named by the time its micro-batch is taken.
+
+    Spark's file sink and the checkpoint archive each message once over any stops and restarts.
+    """
+    rows = archive_rows(stream, F.current_timestamp(), topic=None)
+    writer = rows.writeStream.format("json").partitionBy("topic", "partition").option("path", path)
+    return _finish(writer.option("checkpointLocation", checkpoint), once)
 
 
 def read_quarantine(spark: SparkSession, side_path: str) -> DataFrame:
     schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary, reason string"
-    return spark.read.schema(schema).parquet(side_path)
+    if not files.exists(spark, side_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(side_path).select(*QUARANTINE)
 
 
 def read_streamed_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    return read_bronze(spark, bronze_path)
+    return read_bronze(spark, bronze_path) if files.exists(spark, bronze_path) else spark.createDataFrame([], BRONZE)
 
 
 # ----------------------------------------------------------------------------- running counts
