@@ -18,6 +18,11 @@ def words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(spaced), F.lit(WORDS), F.lit(0))
 
 
+def longer_items(items: DataFrame, least: int) -> DataFrame:
+    """Items of at least ``least`` words: shorter ones, such as "yes", also occur in texts that leak nothing."""
+    return items.where(F.size(words("text")) >= least)
+
+
 def with_shingles(rows: DataFrame, size: int) -> DataFrame:
     """Replace ``text`` by ``shingles``: 64-bit hashes of all runs of ``size`` words, in order.
 

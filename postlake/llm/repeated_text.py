@@ -16,9 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from postlake.llm.common import saved
 from postlake.llm.rolling import LONGEST, Rolling
@@ -145,6 +147,28 @@ def _cut(window: int):
     return rows
 
 
+def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """Shrink a span of UTF-8 bytes to the characters that lie wholly in it."""
+    while start < end and data[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+@F.pandas_udf(StringType())
+def text_without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """Texts without spans of their bytes (start, end), in order; a character that is only partly in a span stays."""
+    out = []
+    for text, of_text in zip(texts, spans):
+        if text is not None and of_text is not None and len(of_text):
+            data = text.encode()
+            edges = [0, *(edge for span in of_text for edge in _whole_characters(data, span["start"], span["end"])), len(data)]
+            text = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+        out.append(text)
+    return pd.Series(out, dtype=object)
+
+
 def cut_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     """The documents that hold repeated passages: doc_id, the bytes kept, and the spans removed.
 
