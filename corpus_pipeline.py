@@ -3,6 +3,10 @@
 ``run(spark, folder)`` takes the ``documents`` table of a folder through all stages:
 toxic documents go, one document of each group of near copies stays, repeated passages
 are cut, documents that hold benchmark items go, and what is left is packed.
+
+Null and empty texts pass every stage unchanged.  Of repeated rows with one doc_id, one is
+left after near copies; rows without a doc_id are kept.  Further columns stay as they are,
+except those that the stages use under their own names (``_spans``).
 """
 
 from __future__ import annotations
@@ -15,6 +19,9 @@ from pyspark.sql import functions as F
 from postlake.llm import contamination, packing, repeated_text, similar_sets, toxicity
 from postlake.llm.common import documents, fold_of, saved
 
+#: Words of a benchmark item that rejects documents.
+LEAST_WORDS = 8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity grammar scores below one half."""
@@ -33,14 +40,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages of 200 bytes or more that occur elsewhere too."""
-    kept = repeated_text.cut_repeats(docs).select("doc_id", F.expr("make_valid_utf8(cast(kept as string))").alias("_kept"))
-    cut = docs.join(saved(kept, "cut-texts"), "doc_id", "left").withColumn("text", F.coalesce("_kept", "text"))
+    spans = saved(repeated_text.cut_repeats(docs).select("doc_id", F.col("spans").alias("_spans")), "repeated-spans")
+    cut = docs.join(spans.dropDuplicates(["doc_id"]), "doc_id", "left")
+    cut = cut.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(repeated_text.text_without("text", "_spans")))
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.lit(0))).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = contamination.leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Documents that hold no benchmark item of at least ``LEAST_WORDS`` words."""
+    items = contamination.longer_items(spark.read.parquet(f"{folder}/benchmark.parquet"), LEAST_WORDS)
+    found = contamination.leaks(docs, items)
     return _without(docs, found.select("doc_id").distinct())
 
 
