@@ -55,7 +55,7 @@ def crawl_stats(crawls: DataFrame, search_pages: DataFrame, seen_ids: DataFrame)
 
 def page_audit(crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Every distinct landed page: copies, state (kept, stop, after_stop), ok, cards, known crawl."""
-    marked = C.mark_kept(C.landed_pages(search_pages))
+    marked = C.mark_kept(C.landed_pages(search_pages.where("page_no >= 0")))
     state = (
         F.when(F.col("kept"), "kept")
         .when(F.col("page_no") == F.col("kept_pages"), "stop")

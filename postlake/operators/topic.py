@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions import fold
 from postlake.functions.times import utc_date
+from postlake.operators.narrow import narrowed
 from postlake.operators.wire import DEFAULT_TOPIC, KEEP_NULLS, decode_postings, of_topic
 from postlake.schemas import POSTING_FIELDS
 from postlake.session import saved
@@ -122,17 +123,57 @@ def merge_latest_postings(envelopes: DataFrame, table: str, topic: str = DEFAULT
     return _postings(spark.read.parquet(merged))
 
 
+def _posting_messages(envelopes: DataFrame, topic: str) -> DataFrame:
+    content = F.md5(F.to_json(F.struct(*PAYLOAD_FIELDS), KEEP_NULLS))
+    rows = _with_time(envelopes, topic).where(F.col("jobId").isNotNull())
+    return rows.withColumn("_content", content).withColumn("_hour", F.date_trunc("hour", "timestamp"))
+
+
 def posting_versions(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Runs of equal posting content per job on the topic, each with the interval it was current.
+    """Runs of equal posting content per job on the topic, each with the interval it was current."""
+    return _versions(saved(_posting_messages(envelopes, topic), "posting-messages"))
+
+
+def merge_posting_versions(envelopes: DataFrame, table: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Merge messages into the history table at ``table`` and return it: the versions of every job, as above.
+
+    The table keeps the messages it has taken.  Only jobs with new messages get their versions anew,
+    from their own messages; a reader takes each job's rows from the last merge that had it.
+    Messages may be delivered again, in any order and in any batches.  Messages and
+    versions go live in one step; the table takes one writer at a time.
+    """
+    spark = envelopes.sparkSession
+    live = files.live_folders(spark, table)
+    kept, merges = ([f for f in live if f"/{kind}-" in f] for kind in ("messages", "versions"))
+    new, folder = _posting_messages(envelopes, topic), files.new_folder(table, "messages")
+    if kept:
+        positions = ["topic", "partition", "offset"]
+        landed = saved(envelopes.select(*positions), "landed-positions")
+        taken = narrowed(spark.read.parquet(*kept).select(*positions), "offset", landed, "offset")
+        new = new.join(taken, positions, "left_anti")
+    new.write.parquet(folder)
+    messages = new = spark.read.parquet(folder)
+    if kept:
+        earlier = narrowed(spark.read.parquet(*kept), "jobId", new, "jobId")
+        messages = new.unionByName(earlier.join(new.select("jobId").distinct(), "jobId", "left_semi"))
+    versions = files.new_folder(table, "versions")
+    _versions(messages).withColumn("_merge", F.lit(len(merges))).write.parquet(versions)
+    files.set_live_folders(spark, table, [*live, folder, versions])
+    rows = spark.read.parquet(*merges, versions)
+    if merges:
+        last = rows.groupBy("jobId").agg(F.max("_merge").alias("_merge"))
+        rows = rows.join(last, ["jobId", "_merge"], "left_semi")
+    return rows.drop("_merge")
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """The versions of all jobs in ``rows``, which are read several times.
 
     One id may hold a large share of all messages, so no task orders all messages of an id.
     They are compared within each hour; a short row per id and hour carries the last content,
     the message count and the next version over to its neighbours.
     """
     position = ["timestamp", "partition", "offset"]
-    rows = _with_time(envelopes, topic).where(F.col("jobId").isNotNull())
-    content = F.md5(F.to_json(F.struct(*PAYLOAD_FIELDS), KEEP_NULLS))
-    rows = saved(rows.withColumn("_content", content).withColumn("_hour", F.date_trunc("hour", "timestamp")), "versions")
     by_hour = Window.partitionBy("jobId").orderBy("_hour")
     earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy("jobId", "_hour").orderBy(*position)

@@ -216,8 +216,9 @@ def late_messages(spark, folder):
     return topic.late_messages(T.envelopes(spark, folder))
 
 
-def posting_versions(spark, folder):
-    return topic.posting_versions(T.envelopes(spark, folder))
+def posting_versions(spark, folder, table=None):
+    """Merge the landed messages into the history table ``table`` (a new one by default) and return it."""
+    return topic.merge_posting_versions(T.envelopes(spark, folder), table or new_work_dir(spark, "posting-history"))
 
 
 def latest_posting_per_job(spark, folder, table=None):

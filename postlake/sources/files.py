@@ -2,7 +2,7 @@
 
 A versioned table is a folder of folders with a file ``CURRENT`` that lists the live ones.  A
 change writes new folders and then replaces that file in one step, so readers see the table
-either before or after it.
+either before or after it.  A table takes one writer at a time: of two changes made at once, one would be lost.
 """
 
 from __future__ import annotations

@@ -59,6 +59,17 @@ def test_current_postings_do_not_depend_on_batches_or_repeats(spark, tmp_path):
     assert _rows(merged) == want
 
 
+def test_history_does_not_depend_on_batches_or_repeats(spark, tmp_path):
+    messages = _messages(spark, 120)
+    want = _rows(topic.posting_versions(messages))
+    assert len(want) > 20 and _rows(topic.merge_posting_versions(messages, str(tmp_path / "once"))) == want
+    table = str(tmp_path / "parts")
+    for part in ("offset % 4 = 3", "offset < 50", "offset % 4 = 3", "true", "false"):
+        merged = topic.merge_posting_versions(messages.where(part), table)
+        assert len({(r.jobId, r.version) for r in merged.collect()}) == merged.count()
+    assert _rows(merged) == want
+
+
 def test_a_replayed_run_adds_its_new_ids_once(spark, tmp_path):
     path = str(tmp_path / "ledger")
     seen = spark.createDataFrame([("a", 1), ("a", 2), ("", 2)], "jobId string, run_id long")
