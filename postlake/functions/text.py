@@ -78,14 +78,14 @@ def unmark_numbers(value: Column) -> Column:
     return F.when(value.contains(_MARK), restored).otherwise(value)
 
 
-def parse_object_of(text: Column, ddl: str) -> Column:
-    """Parse ``text`` as one JSON object with the fields of ``ddl``; NULL if it is anything else.
+def parse_object_of(text: Column, kind: str) -> Column:
+    """Parse ``text`` as one JSON object into the struct or map type ``kind``; NULL if it is anything else.
 
     The text is read as the first of two array elements: Spark's JSON readers ignore what
     follows a complete value, but here that breaks the array or adds to it.  A value that
     doesn't fit its field's type is NULL.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{ddl}>>", STRICT_JSON)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{kind}>", STRICT_JSON)
     # As the argument of a function the pair is parsed once, not once for each use.
     return F.get(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, 0))), 0)
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from postlake.functions.text import mark_numbers, object_ok, one_value, parse_object, parse_object_of, unmark_numbers, utf8_text
 from postlake.schemas import CARD_FIELDS, FEED_RECORD_FIELDS, POSTING_FIELDS
 
-POSTING_DDL = (
-    "jobId: string, title: string, company: string, location: string, skills: string, applyUrl: string, "
-    "description: string, requirements: array<string>, applyLink: string"
+POSTING = (
+    "struct<jobId: string, title: string, company: string, location: string, skills: string, applyUrl: string, "
+    "description: string, requirements: array<string>, applyLink: string>"
 )
 KEEP_NULLS = {"ignoreNullFields": "false"}
 DEFAULT_TOPIC = "jobs"
@@ -43,7 +43,7 @@ def decode(messages: DataFrame, *keep: str, value: str = "value") -> DataFrame:
     Spark's JSON reader rewrites numbers (1.50 becomes 1.5, long ones lose digits), so they
     are marked before and restored after each message is read.
     """
-    read = messages.select(*keep, parse_object_of(mark_numbers(utf8_text(F.col(value))), POSTING_DDL).alias("_read"))
+    read = messages.select(*keep, parse_object_of(mark_numbers(utf8_text(F.col(value))), POSTING).alias("_read"))
     fields = {f: unmark_numbers(F.col("_read")[f]) for f in POSTING_FIELDS}
     fields["requirements"] = F.transform(F.col("_read")["requirements"], unmark_numbers)
     return read.select(*keep, *[fields[f].alias(f) for f in POSTING_FIELDS])
@@ -61,7 +61,7 @@ def decode_postings(envelopes: DataFrame, topic: str | None = DEFAULT_TOPIC, ext
 def bad_reason(value: Column) -> Column:
     """Why a message is not a usable posting object, or NULL when it is one."""
     text = F.make_valid_utf8(value.cast("string"))
-    read = parse_object_of(text, "jobId: variant")
+    read = parse_object_of(text, "struct<jobId: variant>")
     has_id = F.coalesce(F.schema_of_variant(read["jobId"]) == F.lit("STRING"), F.lit(False))
     return (
         F.when(value.isNull(), "null_value")

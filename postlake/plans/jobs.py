@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators import archive, bronze, cards, detail, feeds, ledger, reports, search, similarity, topic, wire
-from postlake.plans import publish
+from postlake.operators import archive, bronze, cards, catalogue, detail, feeds, ledger, reports, search, similarity, topic, wire
+from postlake.plans import publish, repairs
 from postlake.session import new_work_dir, saved
 from postlake.sources import tables as T
 from postlake.streaming import alerts, first_seen
@@ -366,6 +366,42 @@ def hourly_incremental_run(spark, folder, work=None):
     )
 
 
+def repair_seen_ledger(spark, folder, ledger_path=None):
+    """Add ids that only the topic has to the ledger at ``ledger_path`` (a new one by default), beside the landed one."""
+    path = ledger_path or f"{new_work_dir(spark, 'ledger')}/ids"
+    return repairs.repair_seen_ledger(T.envelopes(spark, folder), T.seen_ids(spark, folder), path)
+
+
+def backfill_requirements(spark, folder):
+    work = new_work_dir(spark, "backfill")
+    return repairs.backfill_requirements(_new_cards(spark, folder), T.api_responses(spark, folder), T.detail_pages(spark, folder), work)
+
+
+def publish_late_details(spark, folder, work=None):
+    """Send postings whose detail came late and that no earlier call with the same ``work`` folder sent."""
+    return repairs.publish_late_details(
+        _new_cards(spark, folder),
+        T.search_pages(spark, folder),
+        T.api_responses(spark, folder),
+        T.detail_pages(spark, folder),
+        work or new_work_dir(spark, "late-details"),
+    )
+
+
+def posting_catalogue(spark, folder, table=None):
+    """Replace the catalogue at ``table`` (a new one by default) by one of all jobs known now."""
+    rows = catalogue.posting_catalogue(T.envelopes(spark, folder), T.search_pages(spark, folder), T.board_feeds(spark, folder))
+    return catalogue.write_catalogue(spark, rows, table or new_work_dir(spark, "catalogue"))
+
+
+def topic_field_census(spark, folder):
+    return catalogue.topic_field_census(T.envelopes(spark, folder))
+
+
+def skill_demand_weekly(spark, folder):
+    return catalogue.skill_demand_weekly(T.envelopes(spark, folder))
+
+
 # ----------------------------------------------------------------------------- feeds
 
 

@@ -131,27 +131,31 @@ def republish_lost_postings(
     )
 
 
-def publish_feed_postings(polls: DataFrame, work: str, sink: dict[str, str] | None = None, topic: str = "feed-postings") -> DataFrame:
-    """Send a posting for every feed link that no earlier run with the same ``work`` folder has sent; return them.
+def send_once(rows: DataFrame, key: str, work: str, sink: dict[str, str] | None = None, topic: str = "jobs") -> DataFrame:
+    """Send the ``payload`` of rows whose ``key`` no earlier call with the same ``work`` folder has sent; return these rows.
 
-    Messages go to a feed topic of their own, then the links to a ledger of sent links.  A run that
-    fails before that is repeated under its number and replaces what it has written.
+    Messages are written first, then the keys to a record of what was sent.  A run that fails
+    before that is repeated under its number and replaces what it has written.
     """
-    spark = polls.sparkSession
-    schema = "link string, run_id long"
+    spark = rows.sparkSession
+    schema = f"{key} string, run_id long"
     sent = spark.createDataFrame([], schema)
-    if files.exists(spark, f"{work}/sent_links"):
-        sent = spark.read.schema(schema).option("basePath", f"{work}/sent_links").parquet(f"{work}/sent_links")
+    if files.exists(spark, f"{work}/sent"):
+        sent = spark.read.schema(schema).option("basePath", f"{work}/sent").parquet(f"{work}/sent")
     run_id = next_run_id(sent)
-    postings = saved(feeds.publish_feed_postings(polls), "feed-postings")
-    postings = postings.join(narrowed(sent.select("link"), "link", postings, "link"), "link", "left_anti")
-    path = f"{work}/postings/run_id={run_id}"
-    postings.write.mode("overwrite").parquet(path)
-    postings = spark.read.parquet(path)
-    messages = postings.select(F.lit(None).cast("binary").alias("key"), F.encode("payload", "UTF-8").alias("value"))
+    rows = saved(rows, "rows-to-send")
+    path = f"{work}/rows/run_id={run_id}"
+    rows.join(narrowed(sent.select(key), key, rows, key), key, "left_anti").write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    messages = rows.select(F.lit(None).cast("binary").alias("key"), F.encode("payload", "UTF-8").alias("value"))
     write_topic(messages, f"{work}/topic", run_id, sink, topic)
-    postings.select("link").write.mode("overwrite").parquet(f"{work}/sent_links/run_id={run_id}")
-    return postings
+    rows.select(key).write.mode("overwrite").parquet(f"{work}/sent/run_id={run_id}")
+    return rows
+
+
+def publish_feed_postings(polls: DataFrame, work: str, sink: dict[str, str] | None = None) -> DataFrame:
+    """Send a posting for every feed link not yet sent to a feed topic of their own; return them."""
+    return send_once(feeds.publish_feed_postings(polls), "link", work, sink, "feed-postings")
 
 
 def crawl_runs(crawls: DataFrame, n_runs: int) -> list[tuple[int, int]]:
