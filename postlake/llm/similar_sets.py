@@ -1,15 +1,17 @@
 """Group documents whose word shingles are similar, by PartEnum signatures.
 
-Two sets of similar size that reach the threshold differ in few elements.  If the domain
-of shingles is cut into more parts than that, the sets are equal in at least one part, and
-its content, hashed, is a signature that they share.  Each band of sizes has its own number
-of parts; a set also signs for the next band, so that partners just over its edge are met.
+Two sets of similar size that reach the threshold differ in few elements.  The domain of
+shingles is cut into groups of parts, so many that in some group the sets differ in fewer
+parts than it has.  Every choice of that many parts of a group, by its hashed content, is a
+signature; the sets share the one whose parts are equal.  This holds for sets of any size.
+Sizes fall into overlapping bands, so that both sets of a pair lie in one band and sign alike.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,11 @@ from pyspark.sql import functions as F
 from postlake.llm.common import saved
 from postlake.llm.rolling import mix, word_hashes
 from postlake.operators.components import components
+from postlake.operators.narrow import narrowed
 from postlake.session import ship_package
 
-#: Parts that a set signs at most.  Sets equal in as few parts as the threshold allows are
-#: equal in two of five, so they share none of so many with a chance below 1e-10.
-SIGNED = 48
+#: Largest size of each band over that of the band before.
+GROWTH = 1.3
 BLOCK = 256
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -45,37 +47,59 @@ def difference(total: np.ndarray | int, percent: int) -> np.ndarray | int:
     return total - 2 * -(-percent * total // (100 + percent))
 
 
+class Scheme:
+    """How sets that differ in at most ``most`` elements are signed.
+
+    A group of ``parts`` parts of which ``chosen`` are signed together stands ``parts - chosen``
+    differences.  ``spare`` groups more than needed are equal enough, see ``Signer.sign``.
+    """
+
+    def __init__(self, most: int):
+        self.spare = 0
+        if most < 5:  # small sets: few wide parts, or many would be empty
+            self.groups, parts, chosen = 1, most + 3, 3
+        elif most < 16:
+            self.groups, parts, chosen = most // 3 + 1, 5, 3
+        else:
+            self.spare = 2 + most // 16
+            self.groups, parts, chosen = most // 2 + 1 + self.spare, 3, 2
+        self.choices = np.array(list(combinations(range(parts), chosen)))
+        self.parts = self.groups * parts
+        self.borders = np.array([(i << 64) // self.parts for i in range(1, self.parts)], np.uint64)
+        self.labels = mix(np.arange(self.groups * len(self.choices), dtype=np.uint64) + np.uint64(most << 32))
+
+    def of_choices(self, values: np.ndarray) -> np.ndarray:
+        """Sums of one value a part over each choice of parts: a row for each group."""
+        return values.reshape(self.groups, -1)[:, self.choices].sum(axis=2, dtype=values.dtype)
+
+
 class Signer:
     def __init__(self, percent: int):
-        self.percent, self.edges = percent, [1]
-        while self.edges[-1] < 1 << 40:
-            self.edges.append(self.edges[-1] * 100 // percent + 1)
+        self.percent, self.lows, self.highs, self.schemes = percent, [1], [1], {}
+        while self.highs[-1] < 1 << 40:
+            self.lows.append(-(-percent * (self.highs[-1] + 1) // 100))
+            self.highs.append(max(self.highs[-1] + 1, int(self.highs[-1] * GROWTH)))
+
+    def most(self, band: int) -> int:
+        """Elements in which similar sets of a band differ at most."""
+        total = 2 * self.highs[band]
+        return max(difference(total, self.percent), difference(total - 1, self.percent))
 
     def sign(self, shingles: np.ndarray) -> np.ndarray:
         """The signatures of a set."""
-        band = int(np.searchsorted(self.edges, len(shingles), side="right")) - 1
+        size, found = len(shingles), []
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ _B))])
-        found = []
-        for number in (band, band + 1):
-            total = 2 * (self.edges[number + 1] - 1)
-            most = max(difference(total, self.percent), difference(total - 1, self.percent))
-            if not most:
-                continue  # only equal sets, which are grouped before
-            spare = max(1, most // 10)
-            parts = most + 1 + spare
-            signed = min(parts, SIGNED)
-            borders = np.array([(i << 64) // parts for i in range(signed + 1)][:-1] + [min((signed << 64) // parts, 2**64 - 1)], np.uint64)
-            at = np.searchsorted(shingles, borders)
-            if signed == parts:
-                at[-1] = len(shingles)
-            filled = at[1:] > at[:-1]
-            # Sets differ in ``most`` parts at most, so they are equal in more than ``spare``: a set
-            # with no more empty parts than that needs no signature for them.
-            if signed == parts and signed - filled.sum() > spare:
+        bands = range(int(np.searchsorted(self.highs, size)), int(np.searchsorted(self.lows, size, side="right")))
+        for most in {self.most(band) for band in bands} - {0}:  # at 0 only equal sets are similar
+            scheme = self.schemes.get(most) or self.schemes.setdefault(most, Scheme(most))
+            at = np.concatenate([[0], np.searchsorted(shingles, scheme.borders), [size]])
+            filled = scheme.of_choices(np.diff(at)) > 0
+            # Similar sets share a signature in more than ``spare`` groups.  If no more groups than
+            # that have empty choices, a filled one is shared, and the empty ones need no signature.
+            if (~filled.all(axis=1)).sum() > scheme.spare:
                 filled[:] = True
-            content = sums[at[1:]] - sums[at[:-1]]
-            labels = np.arange(number << 32, (number << 32) + signed, dtype=np.uint64)
-            found.append(mix(content + labels * _B)[filled])
+            content = scheme.of_choices(sums[at[1:]] - sums[at[:-1]]).ravel()
+            found.append(mix(content ^ scheme.labels)[filled.ravel()])
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -191,10 +215,12 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     features = saved(docs.mapInArrow(_features(size, percent), kinds), "shingle-sets")
     sets = features.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     sets = saved(sets, "equal-sets")
-    nodes = features.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "node").dropDuplicates(["node"])
-    signed = nodes.select("node", F.explode("signatures").alias("signature"))
+    nodes = features.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
     groups = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
-    shared = saved(signed.join(groups, "signature"), "shared-signatures")
+    groups = saved(groups, "signature-groups")
+    # Most signatures occur once; they are dropped where they are read, before the join shuffles them.
+    shared = saved(narrowed(signed, "signature", groups, "signature").join(groups, "signature"), "shared-signatures")
     parity = features.select(F.col("doc_id").alias("node"), "n_shingles", "parity")
     texts = docs.withColumnRenamed("doc_id", "node")
 

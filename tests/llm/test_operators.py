@@ -87,15 +87,31 @@ def test_similar_groups_match_plain_comparison(docs, empty, texts):
     assert similar_sets.similar_groups(empty).count() == 0
 
 
-def test_signatures_meet_at_the_threshold():
-    rng, signer = np.random.default_rng(3), similar_sets.Signer(85)
-    for size in (7, 20, 60, 300, 2000):
-        for _ in range(20):
-            both = rng.integers(0, 2**64, size, dtype=np.uint64)
-            extra = rng.integers(0, 2**64, int(size * 15 / 85), dtype=np.uint64)
-            cut = int(rng.integers(0, len(extra) + 1))
-            a, b = np.unique(np.r_[both, extra[:cut]]), np.unique(np.r_[both, extra[cut:]])
-            assert set(signer.sign(a).tolist()) & set(signer.sign(b).tolist())
+@pytest.mark.parametrize("percent", [80, 85])
+def test_signatures_meet_at_the_threshold(percent):
+    """Sets that differ as much as they may share a signature, wherever their differences lie."""
+    rng, signer = np.random.default_rng(3), similar_sets.Signer(percent)
+    for both in [*range(1, 130), 300, 2000, 20_000]:
+        most = both * 100 // percent - both  # elements of the union that are not in both
+        for mine in {0, most // 2, most}:
+            shared = rng.integers(0, 2**64, both, dtype=np.uint64)
+            # Evenly spread differences spoil the most parts.
+            extra = np.array([((2 * i + 1) << 63) // max(most, 1) for i in range(most)], np.uint64)
+            extra = rng.permutation(extra)
+            a, b = np.unique(np.r_[shared, extra[:mine]]), np.unique(np.r_[shared, extra[mine:]])
+            assert not most or set(signer.sign(a).tolist()) & set(signer.sign(b).tolist()), (both, mine)
+
+
+def test_schemes_stand_every_difference():
+    """Of the choices of equal parts, more groups than the spare ones keep at least one."""
+    for most in range(1, 200):
+        scheme = similar_sets.Scheme(most)
+        width = scheme.parts // scheme.groups
+        needed = width - len(scheme.choices[0]) + 1  # differences that spoil a whole group
+        changed = np.zeros((scheme.groups, width), np.int64)
+        changed[: most // needed, :needed] = 1
+        equal = scheme.of_choices(changed.ravel()) == 0
+        assert equal.any(axis=1).sum() > scheme.spare
 
 
 def test_components_of_a_chain(spark):
