@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators import archive, bronze, cards, catalogue, detail, feeds, ledger, reports, search, similarity, topic, wire
+from postlake.operators import archive, bronze, cards, catalogue, crawl_plan, detail, feeds, ledger, matching, reports, search, similarity, topic, wire
 from postlake.plans import publish, repairs
 from postlake.session import new_work_dir, saved
 from postlake.sources import tables as T
@@ -81,6 +81,10 @@ def search_terms_summary(spark, folder):
     return reports.search_terms_summary(T.crawls(spark, folder), stats)
 
 
+def choose_searches(spark, folder):
+    return crawl_plan.choose_searches(T.crawls(spark, folder), T.search_pages(spark, folder))
+
+
 def listing_spells(spark, folder):
     return reports.listing_spells(T.crawls(spark, folder), T.search_pages(spark, folder))
 
@@ -418,6 +422,10 @@ def feed_item_lifetimes(spark, folder):
     return feeds.feed_item_lifetimes(T.feeds(spark, folder))
 
 
+def match_feed_postings(spark, folder):
+    return matching.match_feed_postings(T.feeds(spark, folder), T.envelopes(spark, folder))
+
+
 def feed_card_overlap(spark, folder):
     return feeds.feed_card_overlap(T.board_feeds(spark, folder), T.search_pages(spark, folder))
 
