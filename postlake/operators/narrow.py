@@ -17,12 +17,19 @@ def narrowed(table: DataFrame, column: str, wanted: DataFrame, key: str) -> Data
     join or grouping behind this shuffles little of a long history when few keys are new.
     ``wanted`` is read twice by a job that also joins it: pass rows that are written down.
     """
+    return _marked(table, column, wanted, key, "inner").where("_mark = 1").select(*table.columns)
 
+
+def cleared(table: DataFrame, column: str, unwanted: DataFrame, key: str) -> DataFrame:
+    """The other rows of ``table``: those whose ``column`` is surely not among the values of ``key`` in ``unwanted``."""
+    return _marked(table, column, unwanted, key, "left").where("coalesce(_mark, 0) = 0").select(*table.columns)
+
+
+def _marked(table: DataFrame, column: str, keys: DataFrame, key: str, how: str) -> DataFrame:
     def bit(name: str):
         return F.pmod(F.xxhash64(name), F.lit(64 * WORDS))
 
-    marks = wanted.select(bit(key).alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word"))
+    marks = keys.select(bit(key).alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word"))
     marks = marks.agg(F.expr("bit_or(shiftleft(1L, int(_bit & 63)))").alias("_marks"))
     read = table.withColumn("_bit", bit(column)).withColumn("_word", F.shiftright("_bit", 6))
-    met = read.join(F.broadcast(marks), "_word").where(F.getbit("_marks", F.expr("int(_bit & 63)")) == 1)
-    return met.select(*table.columns)
+    return read.join(F.broadcast(marks), "_word", how).withColumn("_mark", F.getbit("_marks", F.expr("int(_bit & 63)")))
