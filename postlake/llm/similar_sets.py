@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postlake.llm.common import saved
 from postlake.llm.rolling import mix, word_hashes
 from postlake.operators.components import components
-from postlake.operators.narrow import narrowed
+from postlake.operators.narrow import cleared, narrowed
 from postlake.session import ship_package
 
 #: Largest size of each band over that of the band before.
@@ -215,7 +215,15 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     features = saved(docs.mapInArrow(_features(size, percent), kinds), "shingle-sets")
     sets = features.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     sets = saved(sets, "equal-sets")
-    nodes = features.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    # One document of each set signs.  Most are known by a bit map of the copies; only the rest are joined,
+    # since a join of all would shuffle every signature once more.
+    copies = features.select("set_id", "doc_id").join(sets, "set_id").where("doc_id != node").select("doc_id")
+    copies = saved(copies, "copies")
+    rest = saved(narrowed(sets.select(F.col("node").alias("doc_id")), "doc_id", copies, "doc_id"), "unclear-ids")
+    known = features.where("set_id is not null and doc_id is not null")
+    nodes = cleared(known, "doc_id", copies, "doc_id").unionByName(
+        narrowed(known, "doc_id", rest, "doc_id").join(rest, "doc_id", "left_semi").select(*known.columns)
+    )
     signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
     groups = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
     groups = saved(groups, "signature-groups")
