@@ -35,17 +35,19 @@ def write_topic(messages: DataFrame, topic_path: str, run_id: int, sink: dict[st
     """Keep a run's messages as envelope files, and send them to ``sink`` if there is one.
 
     There is one folder of files per run (replaced on replay); partition is the writing
-    task and offsets increase within it, like a keyless producer.  The sink gets what the
+    task and offsets increase within it, like a keyless producer, whatever number the run has.  The sink gets what the
     files hold, so the run's ids can be recorded from them afterwards.  It is a format that
     Spark can write (``format``, see :func:`kafka_sink`) with its options.  A run that is
     repeated after a failure sends its messages again: delivery is at least once.
     """
+    first = next_offset(messages.sparkSession, topic_path, run_id)
     env = messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        (F.lit(run_id).cast("long") * F.lit(1 << 42) + F.monotonically_increasing_id()).alias("offset"),
+        # The lower 33 bits count the rows of the task.
+        (F.lit(first).cast("long") + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -56,6 +58,16 @@ def write_topic(messages: DataFrame, topic_path: str, run_id: int, sink: dict[st
         kept.write.mode("append").options(**sink).format(sink["format"]).save()
 
 
+def next_offset(spark: SparkSession, topic_path: str, run_id: int) -> int:
+    """Where the messages of a run start in every partition: after those of the last earlier run that sent any."""
+    runs = [int(name.removeprefix("run_id=")) for name in files.names(spark, topic_path) if name.startswith("run_id=")]
+    for run in sorted((r for r in runs if r < run_id), reverse=True):
+        last = spark.read.schema(ENVELOPE).parquet(f"{topic_path.rstrip('/')}/run_id={run}").agg(F.max("offset")).first()[0]
+        if last is not None:
+            return last + 1
+    return 0
+
+
 def read_topic_files(spark: SparkSession, topic_path: str) -> DataFrame:
     return spark.read.schema(StructType(ENVELOPE.fields + [StructField("run_id", LongType())])).option("basePath", topic_path).parquet(topic_path)
 

@@ -93,6 +93,25 @@ def test_messages_are_sent_before_their_ids_are_recorded(spark, tmp_path, monkey
     assert run().count() == 0 and logged(log) == ["b", "b", "c", "c"]
 
 
+def one_card(spark, job):
+    """A landed crawl that shows one job, and no responses."""
+    pages = pages_df(spark, [(1, 0, 200, card(f"urn:x:{job}"))])
+    api = spark.createDataFrame([], "jobId string, status int, body string")
+    return pages, api, spark.createDataFrame([], "url string, status int, html string")
+
+
+def test_scheduled_runs_go_on_from_a_large_run_number(spark, tmp_path):
+    seen = spark.createDataFrame([("a", 2**62)], "jobId string, run_id long")
+    first = publish.hourly_runs(spark, *one_card(spark, "b"), seen, str(tmp_path), n_runs=1)
+    assert [(r.jobId, r.run_id) for r in first.collect()] == [("b", 2**62 + 1)]
+    pages, api, details = one_card(spark, "c")
+    both = publish.hourly_runs(spark, pages.withColumn("crawl_id", F.lit(2).cast("long")), api, details, seen, str(tmp_path), n_runs=1)
+    assert sorted((r.jobId, r.run_id) for r in both.collect()) == [("b", 2**62 + 1), ("c", 2**62 + 2)]
+    # The second run's messages follow those of the first.
+    sent = publish.read_topic_files(spark, f"{tmp_path}/topic").orderBy("run_id").collect()
+    assert [r.offset for r in sent] == [0, 1]
+
+
 def test_feed_links_are_sent_once(spark, tmp_path):
     def polls(*links):
         items = "".join(f"<item><title>{link}</title><link>http://a/{link}</link></item>" for link in links)
