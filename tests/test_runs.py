@@ -112,6 +112,13 @@ def test_scheduled_runs_go_on_from_a_large_run_number(spark, tmp_path):
     assert [r.offset for r in sent] == [0, 1]
 
 
+def test_new_postings_are_published_after_a_large_run_number(spark, tmp_path):
+    seen = spark.createDataFrame([("a", 1 << 21)], "jobId string, run_id long")
+    paths = f"{tmp_path}/topic", f"{tmp_path}/ledger"
+    assert [r.jobId for r in publish.publish_new_postings(spark, *one_card(spark, "b"), seen, *paths).collect()] == ["b"]
+    assert [tuple(r) for r in ledger.read_ledger(spark, paths[1]).collect()] == [("b", (1 << 21) + 1)]
+
+
 def test_feed_links_are_sent_once(spark, tmp_path):
     def polls(*links):
         items = "".join(f"<item><title>{link}</title><link>http://a/{link}</link></item>" for link in links)
