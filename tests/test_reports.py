@@ -8,6 +8,7 @@ from postlake.operators import cards, feeds, ledger, reports
 from postlake.operators.wire import decode_postings
 from postlake.plans import publish
 from tests.test_cards import card, pages_df
+from tests.test_runs import ENVELOPES
 
 UTC = dt.timezone.utc
 DAY = [dt.datetime(2026, 1, d, 12, tzinfo=UTC) for d in range(1, 10)]
@@ -107,6 +108,17 @@ def test_lost_postings_are_sent_once(spark, tmp_path):
     assert [r.jobId for r in again.collect()] == ["9"]
 
 
+def test_lost_postings_are_sent_after_a_large_run_number(spark, tmp_path):
+    pages = pages_df(spark, [(1, 0, 200, _show("1"))])
+    api = spark.createDataFrame([], "jobId string, status int, body string")
+    details = spark.createDataFrame([], "url string, status int, html string")
+    seen = spark.createDataFrame([("1", 1 << 40)], "jobId string, run_id long")
+    topic = spark.createDataFrame([], ENVELOPES)
+    lost = publish.republish_lost_postings(pages, api, details, seen, topic, str(tmp_path)).collect()
+    assert [(r.jobId, r.first_run, r.route) for r in lost] == [("1", 1 << 40, "none")]
+    assert publish.read_topic_files(spark, f"{tmp_path}/topic").count() == 1
+
+
 def test_search_pages_are_parsed_once(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.001/search_pages.parquet")
     plan = cards.first_sightings(pages)
