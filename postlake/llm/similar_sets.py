@@ -27,6 +27,8 @@ from postlake.session import ship_package
 #: Largest size of each band over that of the band before.
 GROWTH = 1.3
 BLOCK = 256
+#: Documents whose signatures are packed together.
+AT_ONCE = 1000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -118,9 +120,8 @@ def folded(parity: bytes, size: int) -> np.ndarray:
     return words
 
 
-def _features(size: int, percent: int):
+def _features(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signer = Signer(percent)
         for read in batches:
             for at in range(0, read.num_rows, 500):
                 part, out = read.slice(at, 500), []
@@ -128,16 +129,75 @@ def _features(size: int, percent: int):
                     shingles = shingle_set(text.as_py(), size)
                     if len(shingles):
                         digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                        out.append((len(shingles), digest, parities(shingles), signer.sign(shingles).view(np.int64)))
+                        out.append((len(shingles), digest, parities(shingles)))
                     else:
-                        out.append((0, None, None, None))
-                kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+                        out.append((0, None, None))
+                kinds = [pa.int64(), pa.binary(), pa.binary()]
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*out), kinds)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "n_shingles", "set_id", "parity", "signatures"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "n_shingles", "set_id", "parity"])
 
     return rows
 
 
+def packed(signatures: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """Signatures and their documents by bucket, which is the first 12 of the 44 bits that are kept.
+
+    The ids' first bytes come first, then their second bytes and so on: most of these are equal
+    and take no room when compressed.
+    """
+    order = np.argsort(signatures)
+    signatures, nodes = signatures[order] >> np.uint64(20), nodes[order]
+    buckets = (signatures >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1)).tolist()
+    rests = signatures.astype(np.uint32)
+    for start, end in zip(starts, [*starts[1:], len(nodes)]):
+        ids = nodes[start:end].view(np.uint8).reshape(-1, 8)
+        yield int(buckets[start]), rests[start:end].tobytes(), ids.T.tobytes()
+
+
+def shared_in(bucket: int, rests: list[bytes], ids: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Signatures of a bucket that several documents have: signature, their number, the smallest id and each id.
+
+    Of two documents only the second is listed.
+    """
+    rest = np.frombuffer(b"".join(rests), np.uint32)
+    node = np.concatenate([np.frombuffer(part, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for part in ids])
+    order = np.lexsort((node, rest))
+    rest, node = rest[order], node[order]
+    new = np.append(True, (rest[1:] != rest[:-1]) | (node[1:] != node[:-1]))
+    rest, node = rest[new], node[new]
+    starts = np.flatnonzero(np.append(True, rest[1:] != rest[:-1]))
+    n = np.diff(np.append(starts, len(rest)))
+    n, first = np.repeat(n, n), np.repeat(node[starts], n)
+    keep = (n > 2) | (n == 2) & (node != first)
+    return (bucket << 32) + rest[keep].astype(np.int64), n[keep], first[keep], node[keep]
+
+
+def _shared_signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Signatures that several documents have, a row for each: signature, n, first (the smallest id) and node.
+
+    Most signatures occur once.  They are shuffled once, packed to few bytes, and never written down.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signer = Signer(percent)
+        for read in batches:
+            for at in range(0, read.num_rows, AT_ONCE):
+                part = read.slice(at, AT_ONCE)
+                signed = [signer.sign(shingle_set(text.as_py(), size)) for text in part.column(1)]
+                nodes = np.repeat(part.column(0).to_numpy(), [len(s) for s in signed])
+                if len(nodes):
+                    columns = zip(*packed(np.concatenate(signed), nodes))
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "rests", "ids"])
+
+    def find(key: tuple, group: pa.Table) -> pa.Table:
+        columns = shared_in(key[0].as_py(), group.column("rests").to_pylist(), group.column("ids").to_pylist())
+        return pa.Table.from_arrays([pa.array(c) for c in columns], ["signature", "n", "first", "node"])
+
+    signed = texts.select("doc_id", "text").mapInArrow(sign, "bucket long, rests binary, ids binary")
+    return signed.groupBy("bucket").applyInArrow(find, "signature long, n long, first long, node long")
+
+
 def _may_link(percent: int):
     """Keep pairs whose parities differ no more than their sets may: parities never differ in more buckets."""
 
@@ -211,24 +271,20 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     """
     ship_package(docs.sparkSession)
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    kinds = "doc_id long, n_shingles long, set_id binary, parity binary, signatures array<long>"
-    features = saved(docs.mapInArrow(_features(size, percent), kinds), "shingle-sets")
+    kinds = "doc_id long, n_shingles long, set_id binary, parity binary"
+    features = saved(docs.mapInArrow(_features(size), kinds), "shingle-sets")
     sets = features.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     sets = saved(sets, "equal-sets")
     # One document of each set signs.  Most are known by a bit map of the copies; only the rest are joined,
-    # since a join of all would shuffle every signature once more.
+    # since a join of all would shuffle every text.
     copies = features.select("set_id", "doc_id").join(sets, "set_id").where("doc_id != node").select("doc_id")
     copies = saved(copies, "copies")
     rest = saved(narrowed(sets.select(F.col("node").alias("doc_id")), "doc_id", copies, "doc_id"), "unclear-ids")
-    known = features.where("set_id is not null and doc_id is not null")
+    known = docs.where("doc_id is not null")
     nodes = cleared(known, "doc_id", copies, "doc_id").unionByName(
         narrowed(known, "doc_id", rest, "doc_id").join(rest, "doc_id", "left_semi").select(*known.columns)
     )
-    signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
-    groups = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
-    groups = saved(groups, "signature-groups")
-    # Most signatures occur once; they are dropped where they are read, before the join shuffles them.
-    shared = saved(narrowed(signed, "signature", groups, "signature").join(groups, "signature"), "shared-signatures")
+    shared = saved(_shared_signatures(nodes, size, percent), "shared-signatures")
     parity = features.select(F.col("doc_id").alias("node"), "n_shingles", "parity")
     texts = docs.withColumnRenamed("doc_id", "node")
 

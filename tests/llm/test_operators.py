@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -102,6 +103,27 @@ def test_signatures_meet_at_the_threshold(percent):
             assert not most or set(signer.sign(a).tolist()) & set(signer.sign(b).tolist()), (both, mine)
 
 
+def test_shared_signatures_take_few_bytes():
+    """Packed by bucket, signatures lose no document that shares one, and take about seven bytes each."""
+    rng = np.random.default_rng(5)
+    texts = [(rng.choice(rng.integers(0, 2**64, 40_000, dtype=np.uint64), 400, replace=False), 1_000_000 + i) for i in range(300)]
+    texts += [(texts[0][0], 7), (texts[1][0], 8), (texts[0][0], 9), (texts[2][0], 1_000_002)]  # one id comes twice
+    signatures, nodes = np.concatenate([s for s, _ in texts]), np.repeat([i for _, i in texts], 400)
+    rows = list(similar_sets.packed(signatures, nodes))
+    size = sum(len(zlib.compress(part, 1)) for part in map(b"".join, zip(*[row[1:] for row in rows])))
+    assert size < 8 * len(nodes)
+    owners, want, got = {}, set(), set()
+    for signature, node in zip(signatures.tolist(), nodes.tolist()):
+        owners.setdefault(signature >> 20, set()).add(node)
+    for signature, ids in owners.items():
+        want |= {(signature, len(ids), min(ids), i) for i in ids if len(ids) > 2 or len(ids) == 2 and i != min(ids)}
+    for bucket in {row[0] for row in rows}:
+        parts = [row for row in rows if row[0] == bucket]
+        columns = similar_sets.shared_in(bucket, [p[1] for p in parts], [p[2] for p in parts])
+        got |= set(zip(*(c.tolist() for c in columns)))
+    assert got == want and len(want) > 800
+
+
 def test_schemes_stand_every_difference():
     """Of the choices of equal parts, more groups than the spare ones keep at least one."""
     for most in range(1, 200):
