@@ -66,17 +66,21 @@ def read_current_bronze(spark: SparkSession, table: str) -> DataFrame:
 def compact_bronze(spark: SparkSession, source: str, table: str, file_bytes: int = 256 << 20) -> DataFrame:
     """Rewrite the bronze folder ``source`` into fewer files per company, as the live version of ``table``.
 
-    A company gets as many files as its bytes need at ``file_bytes`` each, and fewer than it
-    had unless that was one.  Readers of ``table`` switch to the new version in one step;
+    A company gets as many files as its text needs at ``file_bytes`` each, and fewer than it
+    had unless that was one.  The text counts as it is before compression, since a task holds
+    the rows of a file that way, however small they get on disk.  Readers of ``table`` switch to the new version in one step;
     the old folder stays for readers that are still in it.
     """
     rows = read_bronze_files(spark, source)
-    held = rows.groupBy("company", "_file").agg(F.max("_bytes").alias("_bytes")).groupBy("company").agg(
+    text = F.octet_length(F.concat_ws("", *POSTING_FIELDS)).cast("long")
+    held = rows.groupBy("company", "_file").agg(F.sum(text).alias("_bytes")).groupBy("company").agg(
         F.greatest(F.lit(1), F.least(F.count("*") - 1, F.ceil(F.sum("_bytes") / file_bytes))).alias("_n_files")
     )
-    held = held.withColumnRenamed("company", "_of")
-    rows = rows.join(held, F.col("company").eqNullSafe(F.col("_of")))
-    rows = rows.repartition("company", F.pmod(F.xxhash64("_file", "_row"), F.col("_n_files")))
+    # Few companies need more than one file.  Only these are sent to the tasks, so that no task
+    # has to gather a whole company for a join.
+    several = F.broadcast(held.where("_n_files > 1").withColumnRenamed("company", "_of"))
+    rows = rows.join(several, F.col("company").eqNullSafe(F.col("_of")), "left")
+    rows = rows.repartition("company", F.pmod(F.xxhash64("_file", "_row"), F.coalesce("_n_files", F.lit(1))))
     folder = files.new_folder(table, "rows")
     rows.select(*BRONZE_COLS).write.partitionBy("company").parquet(folder)
     files.set_live_folders(spark, table, [folder])
@@ -84,7 +88,7 @@ def compact_bronze(spark: SparkSession, source: str, table: str, file_bytes: int
 
 
 def read_bronze_files(spark: SparkSession, path: str) -> DataFrame:
-    """Bronze rows with the file that holds each, that file's size and the row's place in it."""
-    place = {"_file": "_metadata.file_path", "_bytes": "_metadata.file_size", "_row": "_metadata.row_index"}
+    """Bronze rows with the file that holds each and the row's place in it."""
+    place = {"_file": "_metadata.file_path", "_row": "_metadata.row_index"}
     rows = spark.read.schema(BRONZE).option("basePath", path).parquet(path)
     return rows.select(*BRONZE_COLS, *[F.col(c).alias(name) for name, c in place.items()])

@@ -49,6 +49,23 @@ def test_compaction_keeps_rows_and_leaves_fewer_files(spark, tmp_path):
     assert all(after[c] < before[c] for c in before)
 
 
+def test_compaction_sizes_files_by_their_text_before_compression(spark, tmp_path):
+    source, table = str(tmp_path / "bronze"), str(tmp_path / "table")
+    # Made-up postings of one company: 4 files, each of 100 KB of text that takes few bytes on disk.
+    body = json.dumps({"jobId": "1", "company": "A", "description": "word " * 2000}).encode()
+    messages = spark.createDataFrame([(None, body, "jobs", 0, i, START, 0) for i in range(10)], ENVELOPES).coalesce(1)
+    for _ in range(4):
+        bronze.write_bronze(bronze.to_bronze_rows(messages, F.lit(START)), source)
+    # Spark would put parts as small as these together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert bronze.compact_bronze(spark, source, table, file_bytes=210_000).count() == 40
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    live = bronze.read_bronze_files(spark, bronze.files.live_folders(spark, table)[0])
+    assert live.select("_file").distinct().count() == 2
+
+
 def test_current_postings_do_not_depend_on_batches_or_repeats(spark, tmp_path):
     messages = _messages(spark, 120)
     want = _rows(topic.latest_posting_per_job(messages))
