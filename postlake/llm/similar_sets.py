@@ -106,8 +106,11 @@ class Signer:
 
 
 def parities(shingles: np.ndarray) -> bytes:
-    """For each of four to eight buckets a shingle: whether it holds an odd number of them."""
-    bits = 64 << max(0, int(len(shingles) - 1).bit_length() - 4)
+    """For each of one to two buckets a shingle: whether it holds an odd number of them.
+
+    A document takes its parities along to every signature it shares, so they are kept short.
+    """
+    bits = 64 << max(0, int(len(shingles) - 1).bit_length() - 6)
     odd = np.bincount((mix(shingles ^ _A) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -237,6 +240,16 @@ def _across(percent: int):
     return rows
 
 
+def _differing(members: DataFrame) -> DataFrame:
+    """Signatures whose documents are in several components, one for each set of documents.
+
+    Similar documents share many signatures; comparing them once is enough.
+    """
+    documents = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"documents_{seed}") for seed in (0, 1)]
+    groups = members.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"), *documents)
+    return groups.where("least < most").groupBy("size", "documents_0", "documents_1").agg(F.min("signature").alias("signature")).select("signature")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets reach the threshold, by their texts."""
     pairs = saved(pairs.distinct(), "candidate-pairs")
@@ -295,8 +308,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
 
     known = components(links).withColumnRenamed("id", "node")
     members = shared.where("n > 2").join(known, "node", "left").select("signature", "n", "node", F.coalesce("component", "node").alias("component"))
-    mixed = members.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    members = members.join(mixed.select("signature"), "signature").join(parity, "node")
+    members = members.join(_differing(members), "signature").join(parity, "node")
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).alias("block")
     blocks = members.groupBy("signature", "n", block).agg(F.collect_list(F.struct("node", "component", "n_shingles", "parity")).alias("left"))
     blocks = saved(blocks, "signature-blocks")

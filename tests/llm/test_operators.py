@@ -124,6 +124,26 @@ def test_shared_signatures_take_few_bytes():
     assert got == want and len(want) > 800
 
 
+def test_documents_that_share_many_signatures_are_compared_once(spark):
+    """Of signatures with the same documents one is left, and none whose documents are all in one component."""
+    groups = {10: (1, 2, 5), 11: (1, 2, 5), 12: (1, 2, 6), 13: (1, 2, 3), 14: (1, 2, 5, 6), 15: (1, 2, 6)}
+    component = {1: 1, 2: 1, 3: 1, 5: 5, 6: 5}
+    rows = [(signature, node, component[node]) for signature, nodes in groups.items() for node in nodes]
+    left = similar_sets._differing(spark.createDataFrame(rows, "signature long, node long, component long"))
+    assert sorted(r.signature for r in left.collect()) == [10, 12, 14]
+
+
+def test_parities_are_short_and_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(6)
+    for n in (1, 70, 1000, 5000):
+        shingles = np.unique(rng.integers(0, 2**64, n + 20, dtype=np.uint64))
+        a, b = similar_sets.parities(shingles[:n]), similar_sets.parities(shingles[20:])
+        assert 8 * len(a) <= max(64, 2 * n)
+        size = min(len(a), len(b))
+        odd = np.bitwise_count(similar_sets.folded(a, size) ^ similar_sets.folded(b, size)).sum()
+        assert 0 < odd <= 2 * min(n, 20)
+
+
 def test_schemes_stand_every_difference():
     """Of the choices of equal parts, more groups than the spare ones keep at least one."""
     for most in range(1, 200):
