@@ -217,25 +217,27 @@ def _may_link(percent: int):
 
 
 def _across(percent: int):
-    """Pairs of two blocks of one signature that are in different components and may link."""
+    """Pairs of two blocks of one signature that are in different components and may link.
+
+    Members as Python objects take many times the room of their columns, so only one row's are held.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for read in batches:
-            for row in read.to_pylist():
-                size = min(len(m["parity"]) for side in ("left", "right") for m in row[side])
-                sides = []
-                for side in ("left", "right"):
-                    members = row[side]
-                    columns = [np.array([m[k] for m in members]) for k in ("node", "component", "n_shingles")]
-                    sides.append((*columns, np.stack([folded(m["parity"], size) for m in members])))
-                (a, group_a, n_a, x), (b, group_b, n_b, y) = sides
-                pairs = []
-                for i in range(len(a)):
-                    near = np.bitwise_count(x[i] ^ y).sum(axis=1) <= difference(n_a[i] + n_b, percent)
-                    near &= group_b != group_a[i]
-                    pairs.append(np.stack([np.full(near.sum(), a[i]), b[near]]))
-                low, high = np.sort(np.concatenate(pairs, axis=1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
+        for left, right in (pair for read in batches for pair in zip(*read.columns)):
+            blocks = [(side.values, side.values.field("parity").to_pylist()) for side in (left, right)]
+            size = min(len(parity) for _, parities in blocks for parity in parities)
+            sides = []
+            for members, parities in blocks:
+                columns = [members.field(k).to_numpy() for k in ("node", "component", "n_shingles")]
+                sides.append((*columns, np.stack([folded(parity, size) for parity in parities])))
+            (a, group_a, n_a, x), (b, group_b, n_b, y) = sides
+            pairs = []
+            for i in range(len(a)):
+                near = np.bitwise_count(x[i] ^ y).sum(axis=1) <= difference(n_a[i] + n_b, percent)
+                near &= group_b != group_a[i]
+                pairs.append(np.stack([np.full(near.sum(), a[i]), b[near]]))
+            low, high = np.sort(np.concatenate(pairs, axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
 
     return rows
 

@@ -6,10 +6,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +135,24 @@ def test_documents_that_share_many_signatures_are_compared_once(spark):
     assert sorted(r.signature for r in left.collect()) == [10, 12, 14]
 
 
+def test_blocks_are_compared_in_little_memory():
+    shingles = np.unique(np.random.default_rng(5).integers(0, 2**64, 300, dtype=np.uint64))
+    sets = {1: shingles, 2: shingles[2:], 3: shingles[150:], 4: shingles[1:]}
+    components = {1: 1, 2: 2, 3: 3, 4: 1}
+    block = [{"node": i, "component": components[i], "n_shingles": len(s), "parity": similar_sets.parities(s)} for i, s in sets.items()]
+    kind = pa.list_(pa.struct({"node": pa.int64(), "component": pa.int64(), "n_shingles": pa.int64(), "parity": pa.binary()}))
+    blocks = pa.array([block, block[:2]] * 2000, kind)
+    read = pa.RecordBatch.from_arrays([blocks, blocks], ["left", "right"])
+    tracemalloc.start()
+    try:
+        found = [{tuple(pair.values()) for pair in out.to_pylist()} for out in similar_sets._across(85)(iter([read]))]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [{(1, 2), (2, 4)}, {(1, 2)}] * 2000
+    assert most < read.nbytes
+
+
 def test_parities_are_short_and_never_differ_more_than_their_sets():
     rng = np.random.default_rng(6)
     for n in (1, 70, 1000, 5000):
