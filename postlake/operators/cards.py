search_terms_summary: parse each search page once

Symptom: search_terms_summary spent almost all of its time in the HTML pass over search pages, for a result of a few rows.
Evidence: Two stages of 6 tasks each parsed the same 8,525 pages, 42 and 43 task seconds: crawl_stats marked the pages for its counts, and drop_seen_cards read and parsed them again for the new jobs.
Fix: crawl_stats writes the parsed and marked pages down once and hands them to drop_seen_cards, which then skips its own parse. Other callers are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1300 -> 754 s, shuffle 0.52 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 243 -> 105 MB; at 6 GB of input CPU 5764 -> 3185 s, shuffle 3.20 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.10 GB, longest task 170 -> 166 s, peak JVM execution memory of a task 455 -> 237 MB; with hot keys, at 1 GB of input CPU 1107 -> 738 s, shuffle 0.52 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 243 -> 105 MB.

@@ -106,9 +106,14 @@ def mark_kept(landed: DataFrame) -> DataFrame:
     return landed.join(marks, ["crawl_id", "page_no"])
 
 
-def kept_pages(search_pages: DataFrame) -> DataFrame:
-    """Pages kept by the pagination cut, with their cards."""
-    return mark_kept(landed_pages(search_pages.where(F.col("page_no") >= 0))).where("kept")
+def kept_pages(search_pages: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+    """Pages kept by the pagination cut, with their cards.
+
+    A job that has parsed and marked the same pages before gives them as ``marked``; they are not parsed again.
+    """
+    if marked is None:
+        marked = mark_kept(landed_pages(search_pages.where(F.col("page_no") >= 0)))
+    return marked.where("kept")
 
 
 def crawl_prefix(search_pages: DataFrame) -> DataFrame:
@@ -130,9 +135,9 @@ def extract_cards(search_pages: DataFrame) -> DataFrame:
     )
 
 
-def kept_cards(search_pages: DataFrame) -> DataFrame:
-    """Cards of kept pages, each sighting a row (repeats on a page included)."""
-    return _explode_cards(kept_pages(search_pages))
+def kept_cards(search_pages: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+    """Cards of kept pages, each sighting a row (repeats on a page included); ``marked`` as for :func:`kept_pages`."""
+    return _explode_cards(kept_pages(search_pages, marked))
 
 
 def first_of(cards: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
@@ -147,9 +152,9 @@ def first_of(cards: DataFrame, key: str, order: list[str], cols: list[str]) -> D
     return cards.groupBy(key).agg(best).select(key, *[F.col("_first")[c].alias(c) for c in order + rest])
 
 
-def first_sightings(search_pages: DataFrame) -> DataFrame:
-    """The first card per job id across all kept pages, in arrival order."""
-    firsts = first_of(kept_cards(search_pages), "jobId", ["crawl_id", "page_no", "card_pos"], SIGHTING_COLS)
+def first_sightings(search_pages: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+    """The first card per job id across all kept pages, in arrival order; ``marked`` as for :func:`kept_pages`."""
+    firsts = first_of(kept_cards(search_pages, marked), "jobId", ["crawl_id", "page_no", "card_pos"], SIGHTING_COLS)
     return firsts.select(*SIGHTING_COLS)
 
 
@@ -162,6 +167,6 @@ def drop_seen(cards: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return cards.join(narrowed(seen_ids.select("jobId"), "jobId", cards, "jobId"), "jobId", "left_anti")
 
 
-def drop_seen_cards(search_pages: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """First-sighted cards that were never published."""
-    return drop_seen(first_sightings(search_pages), seen_ids).select(*SIGHTING_COLS)
+def drop_seen_cards(search_pages: DataFrame, seen_ids: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+    """First-sighted cards that were never published; ``marked`` as for :func:`kept_pages`."""
+    return drop_seen(first_sightings(search_pages, marked), seen_ids).select(*SIGHTING_COLS)

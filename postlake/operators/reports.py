@@ -15,19 +15,24 @@ from postlake.functions.text import is_ok, strip_ws
 from postlake.functions.times import utc_date
 from postlake.operators import cards as C
 from postlake.operators import detail
+from postlake.session import saved
 
 CARD_FIELDS_CHANGING = ["title", "company", "location", "skills", "applyUrl"]
 
 
 def crawl_stats(crawls: DataFrame, search_pages: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Per crawl: pages kept, cards read, distinct and new jobs, and why the crawl stopped."""
+    """Per crawl: pages kept, cards read, distinct and new jobs, and why the crawl stopped.
+
+    The pages are parsed once and written down, since both the counts and the new jobs are read from them.
+    """
     marked = C.mark_kept(C.landed_pages(search_pages.where(F.col("page_no") >= 0)))
+    marked = saved(marked.select("crawl_id", "page_no", "ok", "n_cards", "kept", "cards"), "marked-pages")
     kept = marked.where("kept")
     per_crawl = kept.groupBy("crawl_id").agg(
         F.count(F.lit(1)).cast("int").alias("kept_pages"), F.sum("n_cards").cast("long").alias("n_cards")
     )
     jobs = C._explode_cards(kept).groupBy("crawl_id").agg(F.count_distinct("jobId").alias("n_jobs"))
-    new = C.drop_seen_cards(search_pages, seen_ids).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n_new"))
+    new = C.drop_seen_cards(search_pages, seen_ids, marked).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("n_new"))
     # The page right after the kept prefix tells why the crawl stopped.
     stopper = marked.select(
         F.col("crawl_id").alias("_stop_crawl"), F.col("page_no").alias("_stop_page"), F.col("ok").alias("_stop_ok")

@@ -43,6 +43,25 @@ def test_spells_end_only_at_complete_crawls_without_the_job(spark):
     }
 
 
+def test_crawl_stats_parse_each_page_once(spark, monkeypatch):
+    parse, passes = cards.parsed_pages, []
+    monkeypatch.setattr(cards, "parsed_pages", lambda pages: passes.append(1) or parse(pages))
+    pages = [(1, 0, 200, _show("7", "8", "8", "")), (1, 0, 200, _show("7", "8", "8", "")), (1, 1, 200, EMPTY), (1, 2, 200, _show("5"))]
+    pages += [(2, 0, 200, _show("8", "9")), (2, 1, None, _show("6")), (3, 1, 200, _show("6")), (4, 0, 200, None), (99, 0, 200, _show("4"))]
+    crawls = _crawls(spark, [(c, "k", None, DAY[c]) for c in (1, 2, 2, 3, 4, 5)])
+    seen = spark.createDataFrame([("7", 1), ("7", 2), (None, 1)], "jobId string, run_id long")
+    got = sorted(map(tuple, reports.crawl_stats(crawls, pages_df(spark, pages), seen).collect()))
+    assert got == [
+        (1, 1, 4, 3, 2, "empty"),
+        (2, 1, 2, 2, 1, "failed"),
+        (2, 1, 2, 2, 1, "failed"),
+        (3, 0, 0, 0, 0, "missing"),
+        (4, 0, 0, 0, 0, "empty"),
+        (5, 0, 0, 0, 0, "missing"),
+    ]
+    assert len(passes) == 1
+
+
 def test_detail_coverage_counts_ok_fetches_only(spark):
     new = spark.createDataFrame(
         [("1", 1, "u1"), ("2", 1, None), ("", 1, ""), ("4", 1, "u4"), ("5", 42, "u1")], "jobId string, crawl_id long, applyUrl string"
