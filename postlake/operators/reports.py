@@ -340,14 +340,17 @@ def listing_spells(crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
     marked = C.mark_kept(C.landed_pages(search_pages.where(F.col("page_no") >= 0)))
     complete = marked.where((F.col("page_no") == F.col("kept_pages")) & F.col("ok")).select("crawl_id", F.lit(1).alias("_complete"))
     order = Window.partitionBy("keywords_norm", "location_norm").orderBy("started_at", "crawl_id")
-    later = order.rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, the crawls that follow are those met before: one step a crawl, where a frame that
+    # reaches to the end starts anew for each crawl of the search.
+    backwards = Window.partitionBy("keywords_norm", "location_norm").orderBy(F.desc("started_at"), F.desc("crawl_id"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     done = F.col("_complete").isNotNull()
     facts = (
         searches(crawls)
         .join(complete, "crawl_id", "left")
         .withColumn("_upto", F.count("_complete").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .withColumn("_before", F.col("_upto") - done.cast("int"))
-        .withColumn("_next_complete", F.first(F.when(done, F.col("started_at")), ignorenulls=True).over(later))
+        .withColumn("_next_complete", F.last(F.when(done, F.col("started_at")), ignorenulls=True).over(later))
         .drop("_complete")
     )
     shown = marked.where("kept").select("crawl_id", F.explode("cards.jobId").alias("jobId")).where("jobId != ''").distinct()

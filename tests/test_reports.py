@@ -43,6 +43,25 @@ def test_spells_end_only_at_complete_crawls_without_the_job(spark):
     }
 
 
+def test_spells_of_repeated_and_undated_crawls(spark):
+    shown = {1: ("7",), 2: ("7", "7"), 3: ("8",), 4: ("7",)}
+    pages = [(c, 0, 200, _show(*ids)) for c, ids in shown.items()] + [(c, 1, 200, EMPTY) for c in shown] + [(5, 0, 200, None)]
+    rows = [(1, "k", None, None), (2, "k", None, DAY[2]), (2, "k", None, DAY[2]), (3, "k", None, DAY[3]), (4, "k", "x", DAY[4]), (5, None, None, DAY[5])]
+    spells = reports.listing_spells(_crawls(spark, rows), pages_df(spark, pages))
+    at = lambda t: t and t.day
+    got = {(r.location, r.jobId, r.spell): (r.n_crawls, at(r.opened_at), at(r.last_seen_at), at(r.closed_at)) for r in spells.collect()}
+    assert got == {(None, "7", 1): (3, 3, 3, 4), (None, "8", 1): (1, 4, 4, None), ("x", "7", 1): (1, 5, 5, None)}
+
+
+def _spells_plan(spark):
+    crawls, pages = _crawls(spark, [(1, "k", None, DAY[1])]), pages_df(spark, [(1, 0, 200, _show("7"))])
+    return reports.listing_spells(crawls, pages)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_spells_take_one_step_a_crawl(spark):
+    assert "RowFrame, 1, unboundedfollowing" not in _spells_plan(spark)
+
+
 def test_crawl_stats_parse_each_page_once(spark, monkeypatch):
     parse, passes = cards.parsed_pages, []
     monkeypatch.setattr(cards, "parsed_pages", lambda pages: passes.append(1) or parse(pages))
