@@ -33,28 +33,32 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages
 
 
-def _card(c):
-    """A parsed card as the six card fields."""
-    return F.struct(
-        F.substring_index(F.coalesce(c["urn"], F.lit("")), ":", -1).alias("jobId"),
-        c["title"].alias("title"),
-        c["company"].alias("company"),
-        c["location"].alias("location"),
-        strip_ws(F.replace(c["skills_raw"], F.lit("Skills:"), F.lit(""))).alias("skills"),
-        c["href"].alias("applyUrl"),
-    )
-
-
-def parsed_pages(pages: DataFrame) -> DataFrame:
+def _card(c, fields: list[str]):
+    """A parsed card as a struct of those of the six card fields."""
+    card = {
+        "jobId": F.substring_index(F.coalesce(c["urn"], F.lit("")), ":", -1),
+        "title": c["title"],
+        "company": c["company"],
+        "location": c["location"],
+        "skills": strip_ws(F.replace(c["skills_raw"], F.lit("Skills:"), F.lit(""))),
+        "applyUrl": c["href"],
+    }
+    return F.struct(*[card[f].alias(f) for f in fields])
+
+
+def parsed_pages(pages: DataFrame, fields: list[str] = CARD_COLS) -> DataFrame:
     """Pages with their fetch outcome ``ok`` and parsed ``cards`` (NULL unless ok with html)."""
     ok = is_ok(F.col("status"))
     facts = pages.withColumn("ok", ok).withColumn("facts", html.card_facts(F.when(ok, F.col("html"))))
-    return facts.withColumn("cards", F.transform("facts", _card))
+    return facts.withColumn("cards", F.transform("facts", lambda c: _card(c, fields)))
 
 
-def landed_pages(search_pages: DataFrame) -> DataFrame:
+def landed_pages(search_pages: DataFrame, fields: list[str] = CARD_COLS) -> DataFrame:
     """One row per distinct landed page with its parsed cards.
 
+    Cards are shuffled with their page, and Spark can't tell which of their fields are read
+    afterwards: a job that reads only some names them in ``fields``.
+
     Columns: crawl_id, page_no, status, ok, cards (NULL unless ok with html),
     n_cards (0 without cards), fetched_at and n_copies (landed rows of that page).
     Copies of a page are identical, so any copy stands for the page; the
@@ -62,7 +66,7 @@ def landed_pages(search_pages: DataFrame) -> DataFrame:
     many pages spreads over many tasks.
     """
     pages = _spread(search_pages.select("crawl_id", "page_no", "status", "fetched_at", "html"))
-    parsed = parsed_pages(pages)
+    parsed = parsed_pages(pages, fields)
     # One struct per page: the pagination cut reads other fields of it than the cards' users do,
     # and only an equal shuffle of whole pages lets Spark parse them once for both.
     page = F.struct("status", "ok", "fetched_at", "cards")

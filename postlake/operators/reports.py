@@ -337,7 +337,7 @@ def listing_spells(crawls: DataFrame, search_pages: DataFrame) -> DataFrame:
     Only a crawl that reached the end of its results (an ok page without cards) proves a job
     gone.  Two sightings belong to one spell when no such crawl of the search lies between them.
     """
-    marked = C.mark_kept(C.landed_pages(search_pages.where(F.col("page_no") >= 0)))
+    marked = C.mark_kept(C.landed_pages(search_pages.where(F.col("page_no") >= 0), ["jobId"]))
     complete = marked.where((F.col("page_no") == F.col("kept_pages")) & F.col("ok")).select("crawl_id", F.lit(1).alias("_complete"))
     order = Window.partitionBy("keywords_norm", "location_norm").orderBy("started_at", "crawl_id")
     # Read backwards, the crawls that follow are those met before: one step a crawl, where a frame that

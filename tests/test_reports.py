@@ -62,9 +62,14 @@ def test_spells_take_one_step_a_crawl(spark):
     assert "RowFrame, 1, unboundedfollowing" not in _spells_plan(spark)
 
 
+def test_spells_shuffle_only_the_ids_of_cards(spark):
+    plan = _spells_plan(spark)
+    assert "struct(jobId" in plan and "company, " not in plan
+
+
 def test_crawl_stats_parse_each_page_once(spark, monkeypatch):
     parse, passes = cards.parsed_pages, []
-    monkeypatch.setattr(cards, "parsed_pages", lambda pages: passes.append(1) or parse(pages))
+    monkeypatch.setattr(cards, "parsed_pages", lambda *given: passes.append(1) or parse(*given))
     pages = [(1, 0, 200, _show("7", "8", "8", "")), (1, 0, 200, _show("7", "8", "8", "")), (1, 1, 200, EMPTY), (1, 2, 200, _show("5"))]
     pages += [(2, 0, 200, _show("8", "9")), (2, 1, None, _show("6")), (3, 1, 200, _show("6")), (4, 0, 200, None), (99, 0, 200, _show("4"))]
     crawls = _crawls(spark, [(c, "k", None, DAY[c]) for c in (1, 2, 2, 3, 4, 5)])
